@@ -24,6 +24,7 @@ def with_surrogate_keys(
     key_col: str,
     base: DataFrame | int = 0,
     num_partitions: int | None = None,
+    group_col: str | None = None,
 ) -> DataFrame:
     """Add `key_col` numbering the rows base+1, base+2, ... without gaps.
 
@@ -32,31 +33,42 @@ def with_surrogate_keys(
       DataFrame (for example the maximum of the stored dimension).
     num_partitions: hash partitions used for numbering; defaults to the
       session's shuffle partitions.
+    group_col: optional ordered group (such as a load batch).  Groups are
+      numbered one after another in ascending order, each exactly as if it
+      were numbered alone after all earlier groups.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_first() for k in natural_key]
+    grp = F.col(group_col) if group_col else F.lit(0)
     numbered = (
-        df.repartition(n, *[F.col(k) for k in natural_key])
-        .sortWithinPartitions(*order)
+        df.withColumn("_grp", grp)
+        .repartition(n, *[F.col(k) for k in natural_key])
+        .sortWithinPartitions("_grp", *order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), _POS_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
     )
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # Rows of one group sit together inside each partition; a row's position
+    # within its (group, partition) run is its position minus the run's start.
+    runs = numbered.groupBy("_grp", "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
     if isinstance(base, int):
-        base_row = spark.range(1).select(F.lit(-1).cast("long").alias("_pid"), F.lit(base).cast("long").alias("_n"))
+        base_row = spark.range(1).select(F.lit(None).cast(runs.schema["_grp"].dataType).alias("_grp"), F.lit(-1).cast("long").alias("_pid"),
+                                         F.lit(base).cast("long").alias("_n"), F.lit(0).cast("long").alias("_start"))
     else:
-        base_row = base.select(F.lit(-1).cast("long").alias("_pid"), F.coalesce(F.col(base.columns[0]), F.lit(0)).cast("long").alias("_n"))
-    prefix = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        base_row = base.select(F.lit(None).cast(runs.schema["_grp"].dataType).alias("_grp"), F.lit(-1).cast("long").alias("_pid"),
+                               F.coalesce(F.col(base.columns[0]), F.lit(0)).cast("long").alias("_n"), F.lit(0).cast("long").alias("_start"))
+    # One row per (group, partition) run: bounded by groups x partitions, not by rows.
+    prefix = Window.orderBy(F.col("_grp").asc_nulls_first(), "_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        counts.unionByName(base_row)
+        runs.unionByName(base_row)
         .withColumn("_off", F.coalesce(F.sum("_n").over(prefix), F.lit(0)))
         .where(F.col("_pid") >= 0)
-        .select("_pid", "_off")
+        .select("_grp", "_pid", "_off", "_start")
     )
-    out = numbered.join(F.broadcast(offsets), "_pid", "inner")
-    return out.withColumn(key_col, (F.col("_off") + F.col("_pos") + 1).cast("long")).drop("_mid", "_pid", "_pos", "_off")
+    out = numbered.join(F.broadcast(offsets), ["_grp", "_pid"], "inner")
+    key = F.col("_off") + F.col("_pos") - F.col("_start") + 1
+    return out.withColumn(key_col, key.cast("long")).drop("_mid", "_pid", "_pos", "_off", "_start", "_grp")
 
 
 def max_key(dim: DataFrame, key_col: str) -> DataFrame:

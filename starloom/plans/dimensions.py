@@ -34,8 +34,9 @@ POSITION_EVENTS = AD_EVENTS + IAP_EVENTS + RESOURCE_EVENTS
 class DimensionSpec:
     """How one dimension is keyed and fed.
 
-    candidates(events, ctx) returns one row per natural key with the
-    attribute columns, all named as in the stored table.
+    candidates(events, ctx, by) returns one row per natural key with the
+    attribute columns, all named as in the stored table; with `by` columns
+    (such as a batch id) it returns one row per key and value of those columns.
     """
 
     table: str
@@ -43,7 +44,7 @@ class DimensionSpec:
     id_col: str
     columns: list[str]
     schema: str
-    candidates: Callable[[DataFrame, "DimContext"], DataFrame]
+    candidates: Callable[..., DataFrame]
     null_safe: list[str] = field(default_factory=list)
     scope: str = "tenant"
     needs_catalog: bool = False
@@ -71,27 +72,27 @@ def _with_profile(events: DataFrame, ctx: DimContext, profiles: list[str]) -> Da
     return with_tenant(events, ctx.catalog).where(F.col("profile").isin(*profiles))
 
 
-def game_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def game_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         events.where(F.col("app_name").isNotNull())
-        .select(F.col("app_name").alias("game_name"), platform_key("platform").alias("platform_id"))
+        .select(*by, F.col("app_name").alias("game_name"), platform_key("platform").alias("platform_id"))
         .distinct()
     )
 
 
-def location_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def location_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     pairs = events.where(F.col("country_code").isNotNull() & F.col("country_city").isNotNull()).select(
-        "country_code", F.col("country_city").alias("city"), "_ts", "sequence_id", F.col("country_name").alias("country")
+        *by, "country_code", F.col("country_city").alias("city"), "_ts", "sequence_id", F.col("country_name").alias("country")
     )
-    return first_per_key(pairs, ["country_code", "city"], ["_ts", "sequence_id"], ["country"]).select(
-        "country", "country_code", "city"
+    return first_per_key(pairs, [*by, "country_code", "city"], ["_ts", "sequence_id"], ["country"]).select(
+        *by, "country", "country_code", "city"
     )
 
 
-def device_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def device_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         events.where(F.col("device_info").isNotNull() & F.col("platform").isNotNull())
-        .select("device_info", "platform")
+        .select(*by, "device_info", "platform")
         .distinct()
     )
 
@@ -106,16 +107,17 @@ def first_seen_users(events: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def user_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def user_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     if ctx.catalog is None:
         raise ValueError("the user dimension needs the app catalog")
     cfg = ctx.config
     tenants = with_tenant(events, ctx.catalog).where(F.col("catalog_app_name").isNotNull())
     firsts = first_seen_users(
         tenants.withColumn("app_name", F.col("catalog_app_name")).withColumn("user_uuid", F.col("user_id")),
-        ["app_name", "user_uuid"],
+        [*by, "app_name", "user_uuid"],
     )
     return firsts.select(
+        *by,
         "app_name",
         "user_uuid",
         "device_info",
@@ -127,10 +129,11 @@ def user_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
     )
 
 
-def game_version_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def game_version_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         events.where(F.col("app_name").isNotNull() & F.col("app_version").isNotNull())
         .select(
+            *by,
             "topic",
             F.col("app_name").alias("game_name"),
             platform_key("platform").alias("platform_id"),
@@ -140,40 +143,40 @@ def game_version_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
     )
 
 
-def level_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def level_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
-        events.select("topic", lenient_int("level").alias("level_number"), lenient_int("mode").alias("mode"))
+        events.select(*by, "topic", lenient_int("level").alias("level_number"), lenient_int("mode").alias("mode"))
         .where(F.col("level_number").isNotNull())
         .distinct()
     )
 
 
-def ad_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def ad_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         _names(events, AD_EVENTS)
-        .select(_ed("ad_format").alias("ad_format"), _ed("ad_platform").alias("ad_platform"), _ed("ad_network").alias("ad_network"))
+        .select(*by, _ed("ad_format").alias("ad_format"), _ed("ad_platform").alias("ad_platform"), _ed("ad_network").alias("ad_network"))
         .where(F.col("ad_format").isNotNull() & F.col("ad_platform").isNotNull() & F.col("ad_network").isNotNull())
         .distinct()
     )
 
 
-def position_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def position_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         _names(events, POSITION_EVENTS)
-        .select("topic", _ed("position").alias("position"))
+        .select(*by, "topic", _ed("position").alias("position"))
         .where(F.col("position").isNotNull())
         .distinct()
     )
 
 
-def package_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
-    return _names(events, IAP_EVENTS).select("topic", _ed("pack_name").alias("package_name")).distinct()
+def package_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
+    return _names(events, IAP_EVENTS).select(*by, "topic", _ed("pack_name").alias("package_name")).distinct()
 
 
-def show_type_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def show_type_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         _names(events, IAP_EVENTS)
-        .select("topic", _ed("show_type").alias("show_type"))
+        .select(*by, "topic", _ed("show_type").alias("show_type"))
         .where(F.col("show_type").isNotNull())
         .distinct()
     )
@@ -185,10 +188,10 @@ def _resource_events(events: DataFrame) -> DataFrame:
     )
 
 
-def item_type_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def item_type_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         _resource_events(events)
-        .select("topic", _ed("resource_type").alias("item_type_name"))
+        .select(*by, "topic", _ed("resource_type").alias("item_type_name"))
         .where(F.col("item_type_name").isNotNull())
         .distinct()
     )
@@ -202,51 +205,51 @@ def item_pairs(events: DataFrame) -> DataFrame:
     return explode_pairs(base, "_names", "_amounts", "item_name", "amount_text").drop("_names", "_amounts")
 
 
-def item_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
-    pairs = item_pairs(events.select("topic", "event_name", "event_data"))
+def item_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
+    pairs = item_pairs(events.select(*by, "topic", "event_name", "event_data"))
     return (
-        pairs.select("topic", _ed("resource_type").alias("item_type_name"), "item_name")
+        pairs.select(*by, "topic", _ed("resource_type").alias("item_type_name"), "item_name")
         .where(F.col("item_type_name").isNotNull() & F.col("item_name").isNotNull())
         .distinct()
     )
 
 
-def movie_type_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def movie_type_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         _with_profile(_names(events, ["movie_info"]), ctx, ["app", "video"])
-        .select("topic", _ed("type").alias("movie_type_name"))
+        .select(*by, "topic", _ed("type").alias("movie_type_name"))
         .where(F.col("movie_type_name").isNotNull())
         .distinct()
     )
 
 
-def api_type_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def api_type_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         _with_profile(_names(events, ["api_call"]), ctx, ["video"])
-        .select("topic", _ed("type").alias("api_type_name"))
+        .select(*by, "topic", _ed("type").alias("api_type_name"))
         .where(F.col("api_type_name").isNotNull())
         .distinct()
         .withColumn("api_type_desc", F.lit(None).cast("string"))
     )
 
 
-def movie_place_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def movie_place_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         _with_profile(_names(events, ["init_movie"]), ctx, ["video"])
-        .select("topic", _ed("place").alias("movie_place"))
+        .select(*by, "topic", _ed("place").alias("movie_place"))
         .where(F.col("movie_place").isNotNull())
         .distinct()
     )
 
 
-def email_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
-    return _with_profile(_names(events, ["feedback"]), ctx, ["video"]).select(_ed("email").alias("email")).distinct()
+def email_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
+    return _with_profile(_names(events, ["feedback"]), ctx, ["video"]).select(*by, _ed("email").alias("email")).distinct()
 
 
-def feedback_candidates(events: DataFrame, ctx: DimContext) -> DataFrame:
+def feedback_candidates(events: DataFrame, ctx: DimContext, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         _with_profile(_names(events, ["feedback"]), ctx, ["video"])
-        .select("topic", _ed("feedback").alias("feedback"))
+        .select(*by, "topic", _ed("feedback").alias("feedback"))
         .distinct()
     )
 
@@ -313,3 +316,27 @@ def dimension_from_events(spark: SparkSession, table: str, events: DataFrame, ct
     """A dimension grown from empty over the given events."""
     spec = DIMENSIONS[table]
     return grow(spec, empty_dimension(spark, spec), events, ctx)
+
+
+def grow_by_batch(spec: DimensionSpec, stored: DataFrame, events: DataFrame, ctx: DimContext, batch_col: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Members added by each batch when batches are loaded in `batch_col` order.
+
+    Equivalent to growing batch after batch: a member joins in the first batch
+    holding its key, with that batch's first-seen attributes, and receives the
+    key the batch-by-batch load would issue (stored maximum, then each
+    batch's members numbered after the earlier batches').  One distributed job
+    replaces a loop over batches.
+    """
+    from starloom.operators.grow import new_members
+    from starloom.operators.keys import max_key, with_surrogate_keys
+
+    per_batch = spec.candidates(events, ctx, (batch_col,))
+    attrs = [c for c in per_batch.columns if c not in spec.key and c != batch_col]
+    first = per_batch.groupBy(*spec.key).agg(
+        F.min_by(F.struct(batch_col, *attrs), F.col(batch_col)).alias("_f")
+    ).select(*spec.key, *[F.col("_f")[c].alias(c) for c in [batch_col, *attrs]])
+    fresh = new_members(first, stored, spec.key, spec.null_safe)
+    return with_surrogate_keys(
+        fresh, spec.key, spec.id_col, base=max_key(stored, spec.id_col), num_partitions=num_partitions, group_col=batch_col
+    )

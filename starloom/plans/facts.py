@@ -279,23 +279,26 @@ def spine(spec: FactSpec, cfg: LoadConfig, batch_id: int | Column) -> list[Colum
 
 def build_fact(
     events: DataFrame,
-    table: str,
+    table: str | FactSpec,
     cfg: LoadConfig,
     inputs: FactInputs | None = None,
     batch_id: int | Column = 0,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Fact rows of one table from production events, with natural values.
 
     events: production events as from `production_events`; facts that read
     user properties need the `user_property` column too.
+    carry: further event columns kept after the fact columns, such as the
+    app name and platform that key resolution needs.
     """
-    spec = FACTS[table]
+    spec = table if isinstance(table, FactSpec) else FACTS[table]
     inputs = inputs or FactInputs()
     df = events.where(F.col("event_name").isin(*spec.events))
     needs_profile = spec.profiles is not None or spec.kind in ("profiled", "purchase", "cancel")
     if needs_profile:
         if inputs.catalog is None:
-            raise ValueError(f"{table} needs the app catalog")
+            raise ValueError(f"{spec.table} needs the app catalog")
         df = with_tenant(df, inputs.catalog)
         if spec.profiles is not None:
             df = df.where(F.col("profile").isin(*spec.profiles))
@@ -306,18 +309,18 @@ def build_fact(
         else:
             df = df.where(status == F.lit(False))
         if inputs.currency_codes is None:
-            raise ValueError(f"{table} needs the currency list")
+            raise ValueError(f"{spec.table} needs the currency list")
         df = _match_code(df, _ed("currencyCode"), inputs.currency_codes, "_currency_code")
     if spec.kind == "language":
         if inputs.language_codes is None:
-            raise ValueError(f"{table} needs the language list")
+            raise ValueError(f"{spec.table} needs the language list")
         df = _match_code(df, _ed("language"), inputs.language_codes, "_language_code")
     if spec.kind == "items":
         df = explode_pairs(
             df.withColumn("_names", _ed("resource_name")).withColumn("_amounts", _ed("resource_amount")),
             "_names", "_amounts", "item_name", "amount_text",
         )
-    return df.select(*spine(spec, cfg, batch_id), *spec.columns())
+    return df.select(*spine(spec, cfg, batch_id), *spec.columns(), *[F.col(c) for c in (carry or [])])
 
 
 def fact_columns(table: str) -> list[str]:
