@@ -97,7 +97,9 @@ def daily_user_sketches(spark: SparkSession, root: str) -> DataFrame:
     """Per tenant and day, a mergeable distinct-user sketch (HLL, binary)."""
     cfg = LoadConfig.from_session(spark)
     ev = _events(spark, root).select("topic", "user_id", spine_date_key("_ts", cfg.floor_date_id, cfg.as_of_date_id).alias("date_id"))
-    return ev.groupBy("topic", "date_id").agg(F.hll_sketch_agg("user_id", SKETCH_LG_K).alias("users_sketch"))
+    # The sketch skips empty strings, but an empty user id is a user: prefix every id.
+    member = F.concat(F.lit("u:"), F.col("user_id"))
+    return ev.groupBy("topic", "date_id").agg(F.hll_sketch_agg(member, SKETCH_LG_K).alias("users_sketch"))
 
 
 def merged_user_estimate(sketches: DataFrame, group_cols: list[str]) -> DataFrame:
