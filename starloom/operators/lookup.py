@@ -42,7 +42,12 @@ def lookup(
     only for dimensions whose size is bounded.
     """
     ns = set(null_safe or [])
-    side = dim.select(F.col(id_col).alias(as_col or id_col), *[F.col(d).alias(f"_d_{d}") for d in on.values()])
+    # One row per natural key (the smallest id), so a stored table that holds
+    # a key twice can never multiply fact rows.
+    side = (
+        dim.groupBy(*[F.col(d).alias(f"_d_{d}") for d in on.values()])
+        .agg(F.min(F.col(id_col)).alias(as_col or id_col))
+    )
     if broadcast:
         side = F.broadcast(side)
     conds: list[Column] = []
