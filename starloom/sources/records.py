@@ -92,6 +92,24 @@ def parse_envelope(message: Column) -> Column:
     return F.from_json(message, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Hash-partition a batch by record coordinate when it has fewer splits than cores.
+
+    Parsing is the costly step; an input with few splits (one large file or
+    row group) would parse in a few tasks.  Partitioning by the coordinate is
+    the shuffle copy removal needs anyway, so the later `unique_records`
+    reuses it instead of shuffling again.  Inputs that already have enough
+    splits, and streams, are returned unchanged.
+    """
+    if records.isStreaming:
+        return records
+    spark = records.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *RECORD_KEY)
+
+
 def with_envelope(records: DataFrame) -> DataFrame:
     """Records plus `message` and the parsed fields.
 
@@ -100,7 +118,11 @@ def with_envelope(records: DataFrame) -> DataFrame:
     holding a JSON object (mistyped fields do not make it unparseable).
     """
     msg = decode_message("value")
-    staged = records.withColumn("message", msg).withColumn("_env", parse_envelope(F.col("message")))
+    # The parse is wrapped in a one-row generator: filters on parsed fields then
+    # stay above it instead of being pushed below with a second copy of the
+    # parse, so each record is parsed exactly once.
+    parsed = F.struct(msg.alias("message"), parse_envelope(msg).alias("_env"))
+    staged = spread(records).select(*records.columns, F.inline(F.array(parsed)))
     e = F.col("_env")
     any_field = (
         e["sequenceId"].isNotNull()
