@@ -1,13 +1,15 @@
 """Dense surrogate keys, assigned in parallel and repeatably.
 
-Rows are hash-partitioned on their natural key and sorted inside each
-partition, so a row's partition and position depend only on the data.  Each
-partition's row count gives its offset; a row's key is
+Each row goes to a numbering bucket chosen by a hash of its natural key, and
+is numbered inside its bucket in natural-key order.  Each bucket's row count
+gives its offset; a row's key is
 
-    base + rows in earlier partitions + position in its partition + 1
+    base + rows in earlier buckets + position in its bucket + 1
 
-The only single-task step runs over one row per partition, a size bounded by
-the partition count, never by the data.
+Bucket and position are functions of the data alone, so the keys do not
+depend on how Spark partitions or coalesces the work, and loading the same
+rows again issues the same keys.  The only single-task step runs over one row
+per bucket, a size bounded by the bucket count, never by the data.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS_BITS = 33  # monotonically_increasing_id packs the partition index above bit 33
+# Numbering buckets.  Fixed, not taken from session settings, so that a batch
+# loaded again under another configuration receives the same keys.
+NUMBERING_BUCKETS = 64
 
 
 def with_surrogate_keys(
@@ -31,44 +35,46 @@ def with_surrogate_keys(
     natural_key: columns that are unique per row (NULLs allowed).
     base: the largest key already issued, as an int or a one-row, one-column
       DataFrame (for example the maximum of the stored dimension).
-    num_partitions: hash partitions used for numbering; defaults to the
-      session's shuffle partitions.
+    num_partitions: numbering buckets (default NUMBERING_BUCKETS); a given
+      count always yields the same keys.  The offsets table holds one row per
+      bucket and group.
     group_col: optional ordered group (such as a load batch).  Groups are
       numbered one after another in ascending order, each exactly as if it
       were numbered alone after all earlier groups.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(k).asc_nulls_first() for k in natural_key]
+    n = num_partitions or NUMBERING_BUCKETS
     grp = F.col(group_col) if group_col else F.lit(0)
-    numbered = (
-        df.withColumn("_grp", grp)
-        .repartition(n, *[F.col(k) for k in natural_key])
-        .sortWithinPartitions("_grp", *order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_mid"), _POS_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
+    tagged = df.withColumn("_grp", grp).withColumn(
+        "_pid", F.pmod(F.xxhash64(*[F.col(k) for k in natural_key]), F.lit(n))
+    )
+    order = [F.col(k).asc_nulls_first() for k in natural_key]
+    numbered = tagged.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_grp", "_pid").orderBy(*order)) - 1
     )
-    # Rows of one group sit together inside each partition; a row's position
-    # within its (group, partition) run is its position minus the run's start.
-    runs = numbered.groupBy("_grp", "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
+    runs = numbered.groupBy("_grp", "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    grp_type = runs.schema["_grp"].dataType
     if isinstance(base, int):
-        base_row = spark.range(1).select(F.lit(None).cast(runs.schema["_grp"].dataType).alias("_grp"), F.lit(-1).cast("long").alias("_pid"),
-                                         F.lit(base).cast("long").alias("_n"), F.lit(0).cast("long").alias("_start"))
+        base_row = spark.range(1).select(
+            F.lit(None).cast(grp_type).alias("_grp"), F.lit(-1).cast("long").alias("_pid"), F.lit(base).cast("long").alias("_n")
+        )
     else:
-        base_row = base.select(F.lit(None).cast(runs.schema["_grp"].dataType).alias("_grp"), F.lit(-1).cast("long").alias("_pid"),
-                               F.coalesce(F.col(base.columns[0]), F.lit(0)).cast("long").alias("_n"), F.lit(0).cast("long").alias("_start"))
-    # One row per (group, partition) run: bounded by groups x partitions, not by rows.
+        base_row = base.select(
+            F.lit(None).cast(grp_type).alias("_grp"),
+            F.lit(-1).cast("long").alias("_pid"),
+            F.coalesce(F.col(base.columns[0]), F.lit(0)).cast("long").alias("_n"),
+        )
+    # One row per (group, bucket): bounded by groups x buckets, not by rows.
     prefix = Window.orderBy(F.col("_grp").asc_nulls_first(), "_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         runs.unionByName(base_row)
         .withColumn("_off", F.coalesce(F.sum("_n").over(prefix), F.lit(0)))
         .where(F.col("_pid") >= 0)
-        .select("_grp", "_pid", "_off", "_start")
+        .select("_grp", "_pid", "_off")
     )
     out = numbered.join(F.broadcast(offsets), ["_grp", "_pid"], "inner")
-    key = F.col("_off") + F.col("_pos") - F.col("_start") + 1
-    return out.withColumn(key_col, key.cast("long")).drop("_mid", "_pid", "_pos", "_off", "_start", "_grp")
+    key = F.col("_off") + F.col("_pos") + 1
+    return out.withColumn(key_col, key.cast("long")).drop("_pid", "_pos", "_off", "_grp")
 
 
 def max_key(dim: DataFrame, key_col: str) -> DataFrame:

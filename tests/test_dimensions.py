@@ -120,3 +120,14 @@ def test_seeds(spark, sf001):
     et = loads.event_type_dimension(spark, sf001).orderBy("event_type_id").collect()
     assert [r.event_name for r in et] == brute.ROUTED and [r.event_type_id for r in et] == list(range(1, 24))
     assert [(r.platform_id, r.platform_name) for r in loads.platform_dimension(spark, sf001).orderBy("platform_id").collect()] == [(1, "ios"), (2, "android")]
+
+
+def test_keys_do_not_depend_on_partitioning(spark):
+    from starloom.operators.keys import with_surrogate_keys
+
+    rows = [(f"k{i % 37}", i % 5 if i % 7 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "a string, b int").distinct()
+    one = {(r.a, r.b): r.id for r in with_surrogate_keys(df.repartition(1), ["a", "b"], "id", base=10).collect()}
+    many = {(r.a, r.b): r.id for r in with_surrogate_keys(df.repartition(13), ["a", "b"], "id", base=10).collect()}
+    assert one == many
+    assert sorted(one.values()) == list(range(11, 11 + len(one)))
