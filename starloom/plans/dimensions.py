@@ -48,6 +48,7 @@ class DimensionSpec:
     null_safe: list[str] = field(default_factory=list)
     scope: str = "tenant"
     needs_catalog: bool = False
+    large: bool = False
 
 
 @dataclass
@@ -267,7 +268,7 @@ DIMENSIONS: dict[str, DimensionSpec] = {
                       ["user_key", "app_name", "user_uuid", "device_info", "platform", "country_code", "country_city", "language", "registration_date_id"],
                       "user_key bigint, app_name string, user_uuid string, device_info string, platform string, country_code string, "
                       "country_city string, language string, registration_date_id int",
-                      user_candidates, scope="app", needs_catalog=True),
+                      user_candidates, scope="app", needs_catalog=True, large=True),
         DimensionSpec("dim_game_version", ["topic", "game_name", "platform_id", "version_number"], "version_id",
                       ["version_id", "topic", "game_name", "platform_id", "version_number"],
                       "version_id bigint, topic string, game_name string, platform_id int, version_number string", game_version_candidates),
@@ -284,7 +285,7 @@ DIMENSIONS: dict[str, DimensionSpec] = {
         DimensionSpec("dim_item_type", ["topic", "item_type_name"], "item_type_id", ["item_type_id", "topic", "item_type_name"],
                       "item_type_id bigint, topic string, item_type_name string", item_type_candidates),
         DimensionSpec("dim_item", ["topic", "item_type_name", "item_name"], "item_id", ["item_id", "topic", "item_type_name", "item_name"],
-                      "item_id bigint, topic string, item_type_name string, item_name string", item_candidates),
+                      "item_id bigint, topic string, item_type_name string, item_name string", item_candidates, large=True),
         DimensionSpec("dim_movie_type", ["topic", "movie_type_name"], "movie_type_id", ["movie_type_id", "topic", "movie_type_name"],
                       "movie_type_id bigint, topic string, movie_type_name string", movie_type_candidates, needs_catalog=True),
         DimensionSpec("dim_api_type", ["topic", "api_type_name"], "api_type_id", ["api_type_id", "topic", "api_type_name", "api_type_desc"],
@@ -292,9 +293,10 @@ DIMENSIONS: dict[str, DimensionSpec] = {
         DimensionSpec("dim_movie_place", ["topic", "movie_place"], "movie_place_id", ["movie_place_id", "topic", "movie_place"],
                       "movie_place_id bigint, topic string, movie_place string", movie_place_candidates, needs_catalog=True),
         DimensionSpec("dim_email", ["email"], "email_id", ["email_id", "email"], "email_id bigint, email string",
-                      email_candidates, null_safe=["email"], scope="shared", needs_catalog=True),
+                      email_candidates, null_safe=["email"], scope="shared", needs_catalog=True, large=True),
         DimensionSpec("dim_feedback", ["topic", "feedback"], "feedback_id", ["feedback_id", "topic", "feedback"],
-                      "feedback_id bigint, topic string, feedback string", feedback_candidates, null_safe=["feedback"], needs_catalog=True),
+                      "feedback_id bigint, topic string, feedback string", feedback_candidates, null_safe=["feedback"],
+                      needs_catalog=True, large=True),
     ]
 }
 
@@ -309,7 +311,7 @@ def empty_dimension(spark: SparkSession, spec: DimensionSpec) -> DataFrame:
 def grow(spec: DimensionSpec, stored: DataFrame, events: DataFrame, ctx: DimContext) -> DataFrame:
     """New members of one dimension for a batch of production events."""
     candidates = spec.candidates(events, ctx)
-    return grow_dimension(stored, candidates, spec.key, spec.id_col, spec.null_safe)
+    return grow_dimension(stored, candidates, spec.key, spec.id_col, spec.null_safe, large_dimension=spec.large)
 
 
 def dimension_from_events(spark: SparkSession, table: str, events: DataFrame, ctx: DimContext) -> DataFrame:
