@@ -308,16 +308,17 @@ def empty_dimension(spark: SparkSession, spec: DimensionSpec) -> DataFrame:
     return spark.createDataFrame([], spec.schema)
 
 
-def grow(spec: DimensionSpec, stored: DataFrame, events: DataFrame, ctx: DimContext) -> DataFrame:
+def grow(spec: DimensionSpec, stored: DataFrame, events: DataFrame, ctx: DimContext, stored_is_empty: bool = False) -> DataFrame:
     """New members of one dimension for a batch of production events."""
     candidates = spec.candidates(events, ctx)
-    return grow_dimension(stored, candidates, spec.key, spec.id_col, spec.null_safe, large_dimension=spec.large)
+    return grow_dimension(stored, candidates, spec.key, spec.id_col, spec.null_safe,
+                          large_dimension=spec.large and not stored_is_empty)
 
 
 def dimension_from_events(spark: SparkSession, table: str, events: DataFrame, ctx: DimContext) -> DataFrame:
     """A dimension grown from empty over the given events."""
     spec = DIMENSIONS[table]
-    return grow(spec, empty_dimension(spark, spec), events, ctx)
+    return grow(spec, empty_dimension(spark, spec), events, ctx, stored_is_empty=True)
 
 
 def grow_by_batch(spec: DimensionSpec, stored: DataFrame, events: DataFrame, ctx: DimContext, batch_col: str,
