@@ -353,3 +353,39 @@ def fact_key_coverage(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("topic", "fact", "key_name", "rows", "unresolved")
+
+
+# ---------------------------------------------------------------- users over time
+
+
+def new_vs_returning_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant and trusted day: active users, those on their first trusted day, and returning ones."""
+    cfg = LoadConfig.from_session(spark)
+    days = (
+        _events(spark, root)
+        .select("topic", "user_id", spine_date_key("_ts", cfg.floor_date_id, cfg.as_of_date_id).alias("date_id"))
+        .where(F.col("date_id") != SENTINEL_DATE_ID)
+        .distinct()
+    )
+    # At most one row per user and day reaches the window, so a busy user stays small.
+    first = days.withColumn("_first", F.min("date_id").over(Window.partitionBy("topic", "user_id")))
+    return (
+        first.groupBy("topic", "date_id")
+        .agg(
+            F.count(F.lit(1)).alias("active_users"),
+            F.count(F.when(F.col("date_id") == F.col("_first"), 1)).alias("new_users"),
+        )
+        .withColumn("returning_users", F.col("active_users") - F.col("new_users"))
+    )
+
+
+def user_purchase_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant, user and currency: purchases, revenue and first and last trusted purchase day."""
+    facts = loads.purchase_action_facts(spark, root)
+    trusted = F.when(F.col("purchase_date_id") != SENTINEL_DATE_ID, F.col("purchase_date_id"))
+    return facts.groupBy("topic", "user_uuid", "currency_code").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum(F.col("price").cast("decimal(20,2)")).cast("decimal(20,2)").alias("revenue"),
+        F.min(trusted).alias("first_purchase_date_id"),
+        F.max(trusted).alias("last_purchase_date_id"),
+    )
