@@ -49,11 +49,17 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], sort_cols:
     """Write one load batch, replacing exactly the partitions it touches.
 
     `partition_cols` must end with the batch column so that a replay of the
-    same batch rewrites only its own partitions.
+    same batch rewrites only its own partitions.  With `sort_cols`, rows are
+    range-partitioned on the partition and sort columns: a large table
+    partition spreads over as many tasks as its size needs (a busy user
+    included, since the sort columns split it), and each file holds a sorted
+    run.
     """
     out = df
     if sort_cols:
-        out = out.repartition(*[F.col(c) for c in partition_cols]).sortWithinPartitions(*partition_cols, *sort_cols)
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        order = [*partition_cols, *sort_cols]
+        out = out.repartitionByRange(n, *[F.col(c) for c in order]).sortWithinPartitions(*order)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
