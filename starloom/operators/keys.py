@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Numbering buckets.  Fixed, not taken from session settings, so that a batch
-# loaded again under another configuration receives the same keys.
+# loaded again under another configuration receives the same keys.  Tables
+# that grow with the user base use the larger count to number in more tasks.
 NUMBERING_BUCKETS = 64
+LARGE_NUMBERING_BUCKETS = 1024
 
 
 def with_surrogate_keys(

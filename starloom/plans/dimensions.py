@@ -21,6 +21,7 @@ from starloom.config import LoadConfig
 from starloom.functions.columns import lenient_int, platform_key, registration_date_key
 from starloom.operators.firsts import first_per_key
 from starloom.operators.grow import grow_dimension
+from starloom.operators.keys import LARGE_NUMBERING_BUCKETS, NUMBERING_BUCKETS
 from starloom.operators.pairs import explode_pairs
 from starloom.plans.tenants import with_tenant
 
@@ -312,7 +313,12 @@ def grow(spec: DimensionSpec, stored: DataFrame, events: DataFrame, ctx: DimCont
     """New members of one dimension for a batch of production events."""
     candidates = spec.candidates(events, ctx)
     return grow_dimension(stored, candidates, spec.key, spec.id_col, spec.null_safe,
-                          large_dimension=spec.large and not stored_is_empty)
+                          num_partitions=numbering_buckets(spec), large_dimension=spec.large and not stored_is_empty)
+
+
+def numbering_buckets(spec: DimensionSpec) -> int:
+    """Fixed numbering bucket count of a dimension (more for tables that grow with users)."""
+    return LARGE_NUMBERING_BUCKETS if spec.large else NUMBERING_BUCKETS
 
 
 def dimension_from_events(spark: SparkSession, table: str, events: DataFrame, ctx: DimContext) -> DataFrame:
@@ -341,5 +347,6 @@ def grow_by_batch(spec: DimensionSpec, stored: DataFrame, events: DataFrame, ctx
     ).select(*spec.key, *[F.col("_f")[c].alias(c) for c in [batch_col, *attrs]])
     fresh = new_members(first, stored, spec.key, spec.null_safe)
     return with_surrogate_keys(
-        fresh, spec.key, spec.id_col, base=max_key(stored, spec.id_col), num_partitions=num_partitions, group_col=batch_col
+        fresh, spec.key, spec.id_col, base=max_key(stored, spec.id_col), num_partitions=num_partitions or numbering_buckets(spec),
+        group_col=batch_col
     )
