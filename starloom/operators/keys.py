@@ -14,7 +14,7 @@ per bucket, a size bounded by the bucket count, never by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Numbering buckets.  Fixed, not taken from session settings, so that a batch
@@ -82,7 +82,3 @@ def with_surrogate_keys(
 def max_key(dim: DataFrame, key_col: str) -> DataFrame:
     """One-row frame with the largest key of a dimension (NULL when empty)."""
     return dim.agg(F.max(F.col(key_col)).cast("long").alias("_max"))
-
-
-def key_col_order(cols: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in cols]

@@ -321,15 +321,3 @@ def build_fact(
             "_names", "_amounts", "item_name", "amount_text",
         )
     return df.select(*spine(spec, cfg, batch_id), *spec.columns(), *[F.col(c) for c in (carry or [])])
-
-
-def fact_columns(table: str) -> list[str]:
-    """Output column names of a fact, for callers that need them without data."""
-    spec = FACTS[table]
-    names = ["topic", "user_uuid", "app_version", spec.date_col]
-    if spec.time_col:
-        names.append(spec.time_col)
-    if spec.has_sequence:
-        names.append("sequence_id")
-    names.append("batch_id")
-    return names

@@ -16,7 +16,7 @@ from starloom.functions.columns import lenient_int
 from starloom.plans import dimensions as dims
 from starloom.plans import facts as fx
 from starloom.plans import seeds
-from starloom.plans.tenants import ROUTED_EVENTS, topic_routing as _topic_routing
+from starloom.plans.tenants import topic_routing as _topic_routing
 from starloom.sources import records as rec
 
 

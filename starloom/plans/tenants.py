@@ -66,10 +66,6 @@ def with_tenant(df: DataFrame, catalog: DataFrame) -> DataFrame:
     return df.join(side, df["topic"] == side["_cat_topic"], "left").drop("_cat_topic")
 
 
-def in_profiles(profiles: list[str]) -> Column:
-    return F.col("profile").isin(*profiles)
-
-
 def routed_in_profile() -> Column:
     """True when the event name is one the tenant's profile loads."""
     cond = F.lit(False)
