@@ -50,16 +50,13 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], sort_cols:
 
     `partition_cols` must end with the batch column so that a replay of the
     same batch rewrites only its own partitions.  With `sort_cols`, rows are
-    range-partitioned on the partition and sort columns: a large table
-    partition spreads over as many tasks as its size needs (a busy user
-    included, since the sort columns split it), and each file holds a sorted
-    run.
+    rebalanced on the partition columns (adaptive execution packs each table
+    partition into files of the advisory size and splits skewed ones, such as
+    a busy user's month) and sorted inside each file.
     """
     out = df
     if sort_cols:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        order = [*partition_cols, *sort_cols]
-        out = out.repartitionByRange(n, *[F.col(c) for c in order]).sortWithinPartitions(*order)
+        out = out.hint("rebalance", *partition_cols).sortWithinPartitions(*partition_cols, *sort_cols)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
