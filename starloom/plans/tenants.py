@@ -74,6 +74,20 @@ def routed_in_profile() -> Column:
     return cond
 
 
+def select_topics(records: DataFrame, topics: list[str] | None = None, staging: bool | None = None,
+                  staging_marker: str = "test") -> DataFrame:
+    """Records of chosen topics: an exact list, and/or only staging (True) or production (False) ones."""
+    from starloom.functions.columns import is_staging_topic
+
+    out = records
+    if topics is not None:
+        out = out.where(F.col("topic").isin(*topics))
+    if staging is not None:
+        flag = is_staging_topic("topic", staging_marker)
+        out = out.where(flag if staging else ~flag)
+    return out
+
+
 def topic_routing(records: DataFrame, staging_marker: str = "test", topic_prefix: str = "topic_game.com.") -> DataFrame:
     """One row per topic: environment, warehouse namespace, raw table and record count.
 

@@ -144,3 +144,11 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str]
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()
+
+
+def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Replace a JDBC table's rows, truncating instead of dropping so the table's DDL stays."""
+    writer = df.write.format("jdbc").mode("overwrite").option("url", url).option("dbtable", table).option("truncate", "true")
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
