@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.keys import max_key, with_surrogate_keys
 from starloom.operators.lookup import bounded_broadcast
+from starloom.session import ensure_checkpoint_dir
 
 
 def null_safe_anti_join(left: DataFrame, right: DataFrame, key: list[str], null_safe: list[str] | None = None) -> DataFrame:
@@ -42,6 +43,10 @@ def new_members(candidates: DataFrame, dim: DataFrame, key: list[str], null_safe
     after a size check, so the whole dimension is scanned but never shuffled.
     """
     if large_dimension:
+        # Materialise the batch's candidates once (in the shared checkpoint
+        # folder): the size check, the semi-join and the numbering all read them.
+        ensure_checkpoint_dir(candidates.sparkSession)
+        candidates = candidates.checkpoint(eager=True)
         keys_side = bounded_broadcast(candidates.select(*key))
         dim = null_safe_semi_join(dim.select(*key), keys_side, key, null_safe)
     return null_safe_anti_join(candidates, dim, key, null_safe)

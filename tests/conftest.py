@@ -5,11 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from starloom.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from starloom.session import local_session
+
     session = local_session(cores=4, shuffle_partitions=8, app_name="starloom-tests")
     yield session
 

@@ -16,10 +16,17 @@ def test_simple_dimensions(spark, request, folder):
     root = request.getfixturevalue(folder)
     ev = brute.events(root)
     cat = brute.catalog(root)
-    up = lambda e, k: e["user_property"].get(k)
     ed = brute._ed
-    plat = lambda e: 2 if (up(e, "platform") or "").upper() == "ANDROID" else 1
-    prof = lambda e: (cat.get(e["topic"]) or {}).get("profile")
+
+    def up(e, k):
+        return e["user_property"].get(k)
+
+    def plat(e):
+        return 2 if (up(e, "platform") or "").upper() == "ANDROID" else 1
+
+    def prof(e):
+        return (cat.get(e["topic"]) or {}).get("profile")
+
     res = [e for e in ev if e["event_name"] in ("resource_sink", "resource_earn") and ed(e, "resource_name") is not None and ed(e, "resource_amount") is not None]
     items = set()
     for e in res:
