@@ -328,7 +328,7 @@ def time_of_day_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def currency_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Shared currencies from the reference list, ordered by code."""
+    """Shared currencies from the currency list, ordered by code."""
     return seeds.currency_dimension(spark, None, rec.read_table(spark, root, "currency_list")).orderBy("currency_code")
 
 

@@ -251,7 +251,7 @@ def _price(v):
 
 
 def fact_rows(folder: str, fact: str) -> list[tuple]:
-    """Rows of one fact as tuples in contract column order, batch id left out."""
+    """Rows of one fact as tuples in output column order, batch id left out."""
     cat = catalog(folder)
     codes = {r["currency_code"].strip().upper() for r in table(folder, "currency_list") if r["currency_code"] is not None}
     langs = {r["language_code"] for r in table(folder, "language_list")}
