@@ -22,6 +22,9 @@ ORACLE_QUERIES = [
     "calendar_dimension",
     "event_type_dimension",
     "platform_dimension",
+    "batch_census",
+    "session_summary",
+    "offer_funnel",
 ]
 
 
