@@ -25,12 +25,16 @@ class LoadConfig:
     as_of: last trusted event day; later days are untrusted too.
     staging_marker: a dot-separated topic part that marks staging traffic.
     topic_prefix: prefix that every tenant topic starts with.
+    records_unique: the source never repeats a record coordinate (true of a
+      broker read directly); the load then skips the shuffle that removes
+      records landed twice.
     """
 
     floor_date_id: int = DEFAULT_FLOOR_DATE_ID
     as_of: _dt.date = DEFAULT_AS_OF
     staging_marker: str = "test"
     topic_prefix: str = "topic_game.com."
+    records_unique: bool = False
 
     @classmethod
     def from_session(cls, spark) -> "LoadConfig":

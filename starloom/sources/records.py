@@ -205,7 +205,8 @@ def flatten_events(records: DataFrame) -> DataFrame:
     return unique_records(kept.select(*flat_columns()))
 
 
-def production_events(records: DataFrame, staging_marker: str = "test", extra: list[str] | None = None) -> DataFrame:
+def production_events(records: DataFrame, staging_marker: str = "test", extra: list[str] | None = None,
+                      dedupe: bool = True) -> DataFrame:
     """Identified events of production topics, the input of dimensions and facts.
 
     `extra` names further record columns to carry, such as `broker_ts`.
@@ -215,12 +216,15 @@ def production_events(records: DataFrame, staging_marker: str = "test", extra: l
     parsed = with_envelope(records.where(~is_staging_topic("topic", staging_marker)))
     kept = parsed.where(F.col("user_property")["user_id"].isNotNull())
     cols = flat_columns() + [F.col(c) for c in (extra or [])]
-    return unique_records(kept.select(*cols))
+    flat = kept.select(*cols)
+    return unique_records(flat) if dedupe else flat
 
 
-def staging_events(records: DataFrame, staging_marker: str = "test", extra: list[str] | None = None) -> DataFrame:
+def staging_events(records: DataFrame, staging_marker: str = "test", extra: list[str] | None = None,
+                   dedupe: bool = True) -> DataFrame:
     """Identified events of staging topics only (a dot-separated part equal to the marker)."""
     parsed = with_envelope(records.where(is_staging_topic("topic", staging_marker)))
     kept = parsed.where(F.col("user_property")["user_id"].isNotNull())
     cols = flat_columns() + [F.col(c) for c in (extra or [])]
-    return unique_records(kept.select(*cols))
+    flat = kept.select(*cols)
+    return unique_records(flat) if dedupe else flat
