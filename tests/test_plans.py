@@ -58,3 +58,16 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(reports.daily_active_users(spark, sf001))
     assert "PushedFilters: [IsNotNull(topic)" in plan
     assert "ReadSchema: struct<topic:string,kafka_partition:int,kafka_offset:bigint,value:binary>" in plan
+
+
+# Jobs that number new members: their only single-partition steps are the
+# global maximum of the stored keys and the offsets window, each over at most
+# one row per numbering bucket.
+NUMBERING_JOBS = {n for n in JOBS if n.endswith("_dimension") and n != "user_dimension"} | {"user_dimension_upsert"}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_no_single_partition_step_over_data(spark, sf001, name):
+    plan = _plan(JOBS[name](spark, sf001))
+    allowed = 2 if name in NUMBERING_JOBS else 0
+    assert plan.count("SinglePartition") <= allowed, name
