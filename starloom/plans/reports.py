@@ -279,7 +279,8 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     parsed = rec.with_envelope(rec.read_table(spark, root, "app_events")).where(F.col("parseable"))
     rows = rec.unique_records(parsed.select(*rec.RECORD_KEY, "broker_ts", "_ts"))
     broker_ms = F.unix_millis(F.col("broker_ts"))
-    lag = broker_ms - F.col("_ts")
+    # A client time near the 64-bit minimum would overflow; its lag (huge) then counts as over_7d.
+    lag = F.try_subtract(broker_ms, F.col("_ts"))
     bucket = (
         F.when(F.col("_ts").isNull(), "no_ts")
         .when(lag < -300_000, "ahead")
