@@ -45,7 +45,8 @@ SLOT = np.dtype([("fingerprint", "<u4"), ("n_ids", "<u4"), ("start", "<u8")])
 #: A shard is closed at this many bytes of ids.
 SHARD_BYTES = 8_000_000
 #: Words whose ids a worker remembers.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 800_000
+_MARK = "\x01"
 
 
 def _hashed(keys: np.ndarray, level: int) -> np.ndarray:
@@ -120,23 +121,46 @@ def _memo(tokenizer: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
     return Tokenizer.from_str(tokenizer), {}
 
 
+def _encoded(encoder: Tokenizer, words: list[str], kind: str) -> list[bytes]:
+    """Packed ids of each word; many words are encoded at once, with a mark between them that is one token."""
+    found = []
+    mark = encoder.encode(_MARK, add_special_tokens=False).ids
+    for at in range(0, len(words), 200):
+        part = words[at : at + 200]
+        ids = np.array(encoder.encode(f" {_MARK} ".join(part), add_special_tokens=False).ids, kind)
+        split = np.split(ids, np.flatnonzero(ids == mark[0])) if len(mark) == 1 else []
+        if len(split) == len(part):
+            found += [x[min(k, 1) :].tobytes() for k, x in enumerate(split)]
+        else:  # a word holds the mark itself
+            found += [np.array(encoder.encode(w, add_special_tokens=False).ids, kind).tobytes() for w in part]
+    return found
+
+
+def _without_marks(word: bytes) -> bytes:
+    """The word up to its last letter or number if only punctuation follows, which is a token of its own then."""
+    core = word.rstrip(b".,!?;:*%$#&|")
+    return core if core and core.decode()[-1].isalnum() else word
+
+
 def packed_ids(texts: list[str | None], tokenizer: str, kind: str) -> Iterator[bytes]:
     """Packed ids of each text.
 
-    The tokenizer must drop white space and treat words apart, so that a text's
-    ids are its words' ids in order; each word is then encoded once and remembered.
+    The tokenizer must lower-case, drop white space, treat words apart and split
+    letters from punctuation.  A text's ids are then its words' ids in order, and
+    each word is encoded once and remembered.
     """
     encoder, memo = _memo(tokenizer)
-    for text in texts:
-        words = (text or "").encode().split()
-        new = [w for w in set(words) if w not in memo]
-        if new:
-            if len(memo) + len(new) > MEMO_WORDS:
-                memo.clear()
-                new = [*set(words)]
-            for word, found in zip(new, encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-                memo[word] = np.array(found.ids, kind).tobytes()
-        yield b"".join([memo[w] for w in words])
+    for at in range(0, len(texts), 500):
+        split = [(text or "").encode().lower().split() for text in texts[at : at + 500]]
+        words = set().union(*split)
+        if len(memo) > MEMO_WORDS:
+            memo.clear()
+        new = {w: _without_marks(w) for w in words if w not in memo}
+        parts = [w for w in {*new.values(), *(w[len(c) :] for w, c in new.items() if len(c) < len(w))} if w not in memo]
+        memo.update(zip(parts, _encoded(encoder, [w.decode() for w in parts], kind), strict=True))
+        memo.update({w: memo[c] + memo[w[len(c) :]] for w, c in new.items() if len(c) < len(w)})
+        for own in split:
+            yield b"".join([memo[w] for w in own])
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
