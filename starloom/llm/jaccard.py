@@ -37,6 +37,8 @@ from starloom.llm.words import shingle_sets
 
 #: Counters of the frequency table that orders shingles (4 bytes each, sent to every executor).
 COUNTERS = 1 << 20
+#: Marks of the table by which texts are picked before they are joined (1 byte each, sent to every executor).
+MARKS = 1 << 22
 #: Hash ranges of the suffix filter.
 PARITY_BITS = 512
 
@@ -78,17 +80,23 @@ def _tally(held: list[np.ndarray]) -> np.ndarray:
 
 
 def _classes(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key) of every document; documents with equal sets share the key."""
+    """(doc_id, n_shingles, set_key, parities) of every document; documents with equal sets share the key."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), _set_key(s) if len(s) else None) for _, s in shingle_sets(batch.column(1), width)]
+            found = [(len(s), _set_key(s) if len(s) else None, _parities(s)) for _, s in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.int64())],
-                names=["doc_id", "n_shingles", "set_key"],
+                [
+                    batch.column(0),
+                    pa.array([n for n, _, _ in found], pa.int64()),
+                    pa.array([k for _, k, _ in found], pa.int64()),
+                    pa.array([p for _, _, p in found], pa.list_(pa.int64())),
+                ],
+                names=["doc_id", "n_shingles", "set_key", "parities"],
             )
 
-    return docs.mapInArrow(keys, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key long")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(keys, f"doc_id {kind}, n_shingles long, set_key long, parities array<long>")
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, counts) -> DataFrame:
@@ -130,8 +138,36 @@ def _prefix_rows(held: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
     )
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(set_key, doc_id, shingles, parities) of the wanted classes, each read from one of its documents."""
+def _picked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, text) of the wanted documents and of few others, found without moving any text.
+
+    A table of fixed size marks the hashes of the wanted ids.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros(MARKS, bool)
+        for batch in batches:
+            marks[batch.column(0).to_numpy()] = True
+        yield pa.RecordBatch.from_pydict({"marks": [marks.tobytes()]})
+
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("place")
+    rows = wanted.select(place).mapInArrow(mark, "marks binary").rdd.map(lambda r: np.frombuffer(r[0], bool))
+    marks = rows.treeReduce(np.logical_or, depth=3) if rows.getNumPartitions() else np.zeros(MARKS, bool)
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select([0, 1]).filter(pa.array(shared.value[batch.column(2).to_numpy()]))
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", place).mapInArrow(pick, f"doc_id {kind}, text string")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b) document ids of the pairs (a_key, b_key) of classes whose sets are similar enough.
+
+    Only the sets of classes in a pair are made, each from the text of one of its documents.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,28 +175,18 @@ def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             for row, shingles in shingle_sets(batch.column(1), width):
                 if len(shingles) and _set_key(shingles) == keys[row]:
                     yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([keys[row]], pa.int64()),
-                            batch.column(0).slice(row, 1),
-                            pa.array([shingles.view(np.int64)], pa.list_(pa.int64())),
-                            pa.array([_parities(shingles)], pa.list_(pa.int64())),
-                        ],
-                        names=["set_key", "doc_id", "shingles", "parities"],
+                        [pa.array([keys[row]], pa.int64()), batch.column(0).slice(row, 1), pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))],
+                        names=["set_key", "doc_id", "shingles"],
                     )
 
+    keys = pairs.select(F.explode(F.array("a_key", "b_key")).alias("set_key")).distinct()
+    wanted = staged(classes.join(keys, "set_key").select("doc_id", "set_key").orderBy("doc_id"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (
-        docs.join(wanted, "doc_id")
-        .select("doc_id", "text", "set_key")
-        .mapInArrow(sets, f"set_key long, doc_id {kind}, shingles array<long>, parities array<long>")
-        .dropDuplicates(["set_key"])
+    made = staged(
+        _picked(docs, wanted).join(wanted, "doc_id").select("doc_id", "text", "set_key").mapInArrow(sets, f"set_key long, doc_id {kind}, shingles array<long>")
     )
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b) document ids of the pairs of set keys whose sets are similar enough."""
-    left = sets.select(F.col("set_key").alias("a_key"), F.col("doc_id").alias("a"), F.col("shingles").alias("a_set"))
-    right = sets.select(F.col("set_key").alias("b_key"), F.col("doc_id").alias("b"), F.col("shingles").alias("b_set"))
+    left = made.select(F.col("set_key").alias("a_key"), F.col("doc_id").alias("a"), F.col("shingles").alias("a_set"))
+    right = made.select(F.col("set_key").alias("b_key"), F.col("doc_id").alias("b"), F.col("shingles").alias("b_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
     return (
         pairs.join(left, "a_key")
@@ -174,6 +200,12 @@ def _length_filter(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _suffix_filter(a: Column, b: Column, n: Column, percent: int) -> Column:
+    """Whether two sets of `n` members together may be similar, by the least number of members that differ."""
+    differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * n
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id): groups of documents connected by similar shingle sets.
 
@@ -199,20 +231,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         .where("first < last")
         .drop("first", "last")
     )
-    firsts = members.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    sets = staged(_sets(docs, firsts.join(buckets.select("set_key"), "set_key", "left_semi"), width))
-
-    stars = staged(
-        buckets.where((F.col("hub.set_key") != F.col("set_key")) & _length_filter(F.col("n"), F.col("hub.n"), percent))
-        .select(F.least("set_key", "hub.set_key").alias("a_key"), F.greatest("set_key", "hub.set_key").alias("b_key"))
+    classes = staged(
+        members.where("set_key is not null and doc_id is not null")
+        .groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("parities").alias("parities"))
+    )
+    hub = F.col("hub.set_key")
+    met = (
+        buckets.where((hub != F.col("set_key")) & _length_filter(F.col("n"), F.col("hub.n"), percent))
+        .select(F.least("set_key", hub).alias("a_key"), F.greatest("set_key", hub).alias("b_key"))
         .distinct()
     )
-    near = staged(_verified(stars, sets, percent))
+    sides = [classes.select(F.col("set_key").alias(f"{x}_key"), F.col("size").alias(f"{x}_size"), F.col("parities").alias(x)) for x in "ab"]
+    stars = staged(
+        met.join(sides[0], "a_key").join(sides[1], "b_key")
+        .where(_suffix_filter(F.col("a"), F.col("b"), F.col("a_size") + F.col("b_size"), percent))
+        .select("a_key", "b_key")
+    )
+    near = staged(_similar(stars, docs, classes, width, percent))
     groups = components(near)
 
     placed = staged(
         buckets.select("token", "set_key", "n", "pos")
-        .join(sets.select("set_key", "doc_id", "parities"), "set_key")
+        .join(classes.select("set_key", "doc_id", "parities"), "set_key")
         .join(groups.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left")
         .withColumn("root", F.coalesce("root", "doc_id"))
         .drop("doc_id")
@@ -220,10 +260,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     a, b = placed.alias("a"), placed.alias("b")
     n = F.col("a.n") + F.col("b.n")
     shared = F.least("a.pos", "b.pos") + F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
-    differing = sum(
-        (F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(PARITY_BITS // 64)), F.lit(0)
-    )
-    others = (
+    others = staged(
         a.join(
             b,
             (F.col("a.token") == F.col("b.token"))
@@ -231,17 +268,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
             & (F.col("a.root") != F.col("b.root"))
             & _length_filter(F.col("a.n"), F.col("b.n"), percent)
             & ((100 + percent) * shared >= percent * n)
-            & ((100 + percent) * differing <= (100 - percent) * n),
+            & _suffix_filter(F.col("a.parities"), F.col("b.parities"), n, percent),
         )
         .select(F.col("a.set_key").alias("a_key"), F.col("b.set_key").alias("b_key"))
         .distinct()
         .join(stars, ["a_key", "b_key"], "left_anti")
     )
-    groups = components(near.unionByName(_verified(others, sets, percent)))
+    groups = components(near.unionByName(_similar(others, docs, classes, width, percent)))
 
-    classes = firsts.join(groups.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left").select(
+    roots = classes.join(groups.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left").select(
         "set_key", F.coalesce("root", "doc_id").alias("root")
     )
-    return members.join(classes, "set_key", "left").select(
+    return members.join(roots, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id")
     )
