@@ -103,8 +103,8 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = encoding(shared.value)
             for batch in batches:
-                for at in range(0, batch.num_rows, 256):
-                    part = batch.slice(at, 256)
+                for at in range(0, batch.num_rows, 64):
+                    part = batch.slice(at, 64)
                     found = pa.array([encoder.encode_ordinary(t or "") for t in part.column(column).to_pylist()], pa.list_(pa.int32()))
                     yield pa.RecordBatch.from_arrays([*part.columns[:column], found], names=[*part.schema.names[:column], "ids"])
 
@@ -153,11 +153,12 @@ def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode_one = encoding(shared.value).decode_bytes
-        for batch in batches:
-            ids = batch.column(1).to_pylist()
+        for batch, at in ((batch, at) for batch in batches for at in range(0, batch.num_rows, 64)):
+            part = batch.slice(at, 64)
+            ids = part.column(1).to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0),
+                    part.column(0),
                     pa.array([len(x) for x in ids], pa.int64()),
                     pa.array([sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids]),
                     pa.array([sha256(decode_one(x)).hexdigest() for x in ids]),
