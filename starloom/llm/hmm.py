@@ -36,10 +36,10 @@ END = OWN_CLASSES + ENDING_CLASSES
 #: Passes of Baum-Welch over all training texts.
 PASSES = 3
 #: Texts, and characters of each, from which the starting values are drawn.
-START_TEXTS, START_CHARS = 2000, 4000
+START_TEXTS, START_CHARS = 1000, 4000
 SEGMENT = 64
 #: Word counts sent to every executor (16 bytes each); rarer words are looked up by a join.
-SHARED_WORDS = 1_000_000
+SHARED_WORDS = 300_000
 
 
 def _endings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:

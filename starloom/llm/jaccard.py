@@ -59,12 +59,13 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            held = []
+            held, size = [], 0
             for _, shingles in shingle_sets(batch.column(0), width):
                 held.append(shingles)
-                if sum(map(len, held[-1:])) and len(held) >= 2000:
+                size += len(shingles)
+                if size >= 500_000:
                     counts += _tally(held)
-                    held = []
+                    held, size = [], 0
             counts += _tally(held)
         yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
 
@@ -157,7 +158,9 @@ def _picked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select([0, 1]).filter(pa.array(shared.value[batch.column(2).to_numpy()]))
+            kept = shared.value[batch.column(2).to_numpy()]
+            if kept.any():
+                yield batch.select([0, 1]).filter(pa.array(kept))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", place).mapInArrow(pick, f"doc_id {kind}, text string")
