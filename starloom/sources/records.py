@@ -89,7 +89,9 @@ def parse_envelope(message: Column) -> Column:
     NULL while the other fields are kept and the text is flagged; malformed
     text gives all fields NULL and is flagged; empty text gives a NULL struct.
     """
-    return F.from_json(message, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(message, ENVELOPE_SCHEMA, {
+        "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+    })
 
 
 def spread(records: DataFrame) -> DataFrame:
@@ -145,7 +147,8 @@ def with_envelope(records: DataFrame) -> DataFrame:
         e["eventData"].alias("event_data"),
         e["_ts"].alias("_ts"),
         e["userProperty"].alias("user_property"),
-        e[_CORRUPT].alias("corrupt_text"),
+        # text of white space alone parses to nothing and is not flagged by the parser
+        F.coalesce(e[_CORRUPT], F.when(F.col("message").rlike(r"^\s+$"), F.col("message"))).alias("corrupt_text"),
         F.coalesce(parseable, F.lit(False)).alias("parseable"),
     )
 
