@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import staged
+from starloom.llm.common import small_batches, staged
 
 #: How text splits into pre-tokens before the merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,6 +97,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     Null and empty texts have no ids.  One row comes back per input row; other
     columns are ignored.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def ids(column: int):

@@ -25,9 +25,15 @@ def staged(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z only; every other character stays as it is."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 1,000 rows at a time, unless the session asks for fewer.
+
+    Whole texts are long; Spark's usual 10,000 rows would take much memory on
+    both sides of the exchange.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= 1000:
+        spark.conf.set(rows, "1000")
 
 
 def word_count(text: Column) -> Column:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from starloom.llm.common import staged
+from starloom.llm.common import small_batches, staged
 from starloom.llm.components import components
 from starloom.llm.words import shingle_sets
 
@@ -220,6 +220,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     and rows without a doc_id are linked with nothing.  Other columns are
     ignored.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     members = staged(_classes(docs, width))
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs.select("text"), width))

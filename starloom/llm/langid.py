@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.common import small_batches
 from starloom.llm.words import mixed
 
 DIMENSIONS = 1024
@@ -100,6 +101,7 @@ def language_profiles(labelled: DataFrame) -> DataFrame:
                 vector += shares[a : a + 8192] @ gram_vectors(keys[a : a + 8192])
             yield pa.RecordBatch.from_pydict({"lang": [lang] * DIMENSIONS, "dim": np.arange(DIMENSIONS, dtype=np.int32), "value": vector})
 
+    small_batches(labelled.sparkSession)
     partial = labelled.select("text", F.col("lang").cast("string")).where("lang is not null")
     return partial.mapInArrow(bundle, "lang string, dim int, value double").groupBy("lang", "dim").agg(F.sum("value").alias("value"))
 
