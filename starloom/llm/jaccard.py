@@ -23,6 +23,7 @@ a set's members over fixed hash ranges.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -39,8 +40,8 @@ from starloom.llm.words import shingle_sets
 COUNTERS = 1 << 20
 #: Marks of the table by which texts are picked before they are joined (1 byte each, sent to every executor).
 MARKS = 1 << 22
-#: Hash ranges of the suffix filter.
-PARITY_BITS = 512
+#: Hash ranges of the suffix filter, for pairs and, folded, inside the buckets; more ranges tell longer texts apart.
+PARITY_BITS, FOLDED_BITS = 2048, 512
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -203,12 +204,28 @@ def _length_filter(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _suffix_filter(a: Column, b: Column, n: Column, percent: int) -> Column:
+def _suffix_filter(a: Column, b: Column, n: Column, percent: int, bits: int = PARITY_BITS) -> Column:
     """Whether two sets of `n` members together may be similar, by the least number of members that differ."""
-    differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(bits // 64)), F.lit(0))
     return (100 + percent) * differing <= (100 - percent) * n
 
 
+def _folded(parities: Column) -> Column:
+    """The parities over fewer, wider hash ranges."""
+    width = FOLDED_BITS // 64
+    return F.array(*[reduce(Column.bitwiseXOR, [parities[k] for k in range(i, PARITY_BITS // 64, width)]) for i in range(width)])
+
+
+def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a_key, b_key) of classes that pass the suffix filter, before any whole set is made."""
+    sides = [classes.select(F.col("set_key").alias(f"{x}_key"), F.col("size").alias(f"{x}_size"), F.col("parities").alias(x)) for x in "ab"]
+    return (
+        pairs.join(sides[0], "a_key").join(sides[1], "b_key")
+        .where(_suffix_filter(F.col("a"), F.col("b"), F.col("a_size") + F.col("b_size"), percent))
+        .select("a_key", "b_key")
+    )
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id): groups of documents connected by similar shingle sets.
 
@@ -245,18 +262,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         .select(F.least("set_key", hub).alias("a_key"), F.greatest("set_key", hub).alias("b_key"))
         .distinct()
     )
-    sides = [classes.select(F.col("set_key").alias(f"{x}_key"), F.col("size").alias(f"{x}_size"), F.col("parities").alias(x)) for x in "ab"]
-    stars = staged(
-        met.join(sides[0], "a_key").join(sides[1], "b_key")
-        .where(_suffix_filter(F.col("a"), F.col("b"), F.col("a_size") + F.col("b_size"), percent))
-        .select("a_key", "b_key")
-    )
+    stars = staged(_plausible(met, classes, percent))
     near = staged(_similar(stars, docs, classes, width, percent))
     groups = components(near)
 
     placed = staged(
         buckets.select("token", "set_key", "n", "pos")
-        .join(classes.select("set_key", "doc_id", "parities"), "set_key")
+        .join(classes.select("set_key", "doc_id", _folded(F.col("parities")).alias("parities")), "set_key")
         .join(groups.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left")
         .withColumn("root", F.coalesce("root", "doc_id"))
         .drop("doc_id")
@@ -264,7 +276,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     a, b = placed.alias("a"), placed.alias("b")
     n = F.col("a.n") + F.col("b.n")
     shared = F.least("a.pos", "b.pos") + F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
-    others = staged(
+    met = (
         a.join(
             b,
             (F.col("a.token") == F.col("b.token"))
@@ -272,12 +284,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
             & (F.col("a.root") != F.col("b.root"))
             & _length_filter(F.col("a.n"), F.col("b.n"), percent)
             & ((100 + percent) * shared >= percent * n)
-            & _suffix_filter(F.col("a.parities"), F.col("b.parities"), n, percent),
+            & _suffix_filter(F.col("a.parities"), F.col("b.parities"), n, percent, FOLDED_BITS),
         )
         .select(F.col("a.set_key").alias("a_key"), F.col("b.set_key").alias("b_key"))
         .distinct()
         .join(stars, ["a_key", "b_key"], "left_anti")
     )
+    others = staged(_plausible(met, classes, percent))
     groups = components(near.unionByName(_similar(others, docs, classes, width, percent)))
 
     roots = classes.join(groups.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left").select(
