@@ -17,13 +17,13 @@ steps:
 
 A large group of edited copies is thus compared with its hub, not pair by pair.
 The suffix filter is a lower bound of the symmetric difference: the parities of
-a set's members over fixed hash ranges.
+a set's members over hash ranges.  Their number grows with the set, so that the
+filter tells long texts apart as well as short ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -40,8 +40,8 @@ from starloom.llm.words import shingle_sets
 COUNTERS = 1 << 20
 #: Marks of the table by which texts are picked before they are joined (1 byte each, sent to every executor).
 MARKS = 1 << 22
-#: Hash ranges of the suffix filter, for pairs and, folded, inside the buckets; more ranges tell longer texts apart.
-PARITY_BITS, FOLDED_BITS = 2048, 512
+#: Least number of hash ranges of the suffix filter, and the number to which they are folded inside the buckets.
+FOLDED_BITS = 512
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -49,8 +49,12 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def _parities(shingles: np.ndarray) -> np.ndarray:
-    """Whether each hash range holds an odd number of shingles, as 64-bit integers."""
-    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    """Whether each hash range holds an odd number of shingles, as 64-bit integers.
+
+    The number of ranges is a power of two, and at least twice that of the shingles.
+    """
+    ranges = max(FOLDED_BITS, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else FOLDED_BITS
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % ranges, minlength=ranges) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -204,16 +208,34 @@ def _length_filter(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _suffix_filter(a: Column, b: Column, n: Column, percent: int, bits: int = PARITY_BITS) -> Column:
+def _suffix_filter(differing: Column, n: Column, percent: int) -> Column:
     """Whether two sets of `n` members together may be similar, by the least number of members that differ."""
-    differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(bits // 64)), F.lit(0))
     return (100 + percent) * differing <= (100 - percent) * n
 
 
+def _folded_word(parities: Column, word: Column, words: Column) -> Column:
+    """One 64-bit integer of the parities over `words` * 64 wider hash ranges."""
+    return F.aggregate(F.sequence(word, F.size(parities) - 1, words), F.lit(0).cast("long"), lambda x, k: x.bitwiseXOR(parities[k]))
+
+
 def _folded(parities: Column) -> Column:
-    """The parities over fewer, wider hash ranges."""
-    width = FOLDED_BITS // 64
-    return F.array(*[reduce(Column.bitwiseXOR, [parities[k] for k in range(i, PARITY_BITS // 64, width)]) for i in range(width)])
+    """The parities over the FOLDED_BITS widest hash ranges."""
+    words = F.lit(FOLDED_BITS // 64)
+    return F.transform(F.sequence(F.lit(0), words - 1), lambda i: _folded_word(parities, i, words))
+
+
+def _differing(a: Column, b: Column) -> Column:
+    """Hash ranges whose parities differ, over the ranges of the smaller set."""
+    words = F.least(F.size(a), F.size(b))
+    return F.aggregate(
+        F.sequence(F.lit(0), words - 1),
+        F.lit(0),
+        lambda n, i: n + F.bit_count(_folded_word(a, i, words).bitwiseXOR(_folded_word(b, i, words))),
+    )
+
+
+def _differing_folded(a: Column, b: Column) -> Column:
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(FOLDED_BITS // 64)), F.lit(0))
 
 
 def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -221,7 +243,7 @@ def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     sides = [classes.select(F.col("set_key").alias(f"{x}_key"), F.col("size").alias(f"{x}_size"), F.col("parities").alias(x)) for x in "ab"]
     return (
         pairs.join(sides[0], "a_key").join(sides[1], "b_key")
-        .where(_suffix_filter(F.col("a"), F.col("b"), F.col("a_size") + F.col("b_size"), percent))
+        .where(_suffix_filter(_differing(F.col("a"), F.col("b")), F.col("a_size") + F.col("b_size"), percent))
         .select("a_key", "b_key")
     )
 
@@ -284,7 +306,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
             & (F.col("a.root") != F.col("b.root"))
             & _length_filter(F.col("a.n"), F.col("b.n"), percent)
             & ((100 + percent) * shared >= percent * n)
-            & _suffix_filter(F.col("a.parities"), F.col("b.parities"), n, percent, FOLDED_BITS),
+            & _suffix_filter(_differing_folded(F.col("a.parities"), F.col("b.parities")), n, percent),
         )
         .select(F.col("a.set_key").alias("a_key"), F.col("b.set_key").alias("b_key"))
         .distinct()
