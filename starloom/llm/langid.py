@@ -25,7 +25,7 @@ from starloom.llm.words import mixed
 
 DIMENSIONS = 1024
 #: Texts are handled in runs of about this many characters, which bounds a task's memory.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 _CODE_BITS = 21
 _MASK = np.uint64((1 << _CODE_BITS) - 1)
 
@@ -75,7 +75,10 @@ def gram_vectors(grams: np.ndarray) -> np.ndarray:
     bound = np.zeros((len(grams), DIMENSIONS // 8), np.uint8)
     for turn, place in zip((2, 1, 0), where.reshape(3, -1), strict=True):
         bound ^= np.packbits(np.roll(bits, turn, axis=1), axis=1)[place]
-    return 1 - 2 * np.unpackbits(bound, axis=1).astype(np.float32)
+    signs = np.unpackbits(bound, axis=1).astype(np.float32)
+    signs *= -2
+    signs += 1
+    return signs
 
 
 def language_profiles(labelled: DataFrame) -> DataFrame:
