@@ -15,11 +15,14 @@ from starloom.llm.queries import vocabulary
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language (no text, or none with letters); give the others without a label their language."""
+    """Drop documents whose text has no letter; give the others without a label their language.
+
+    Where no document with letters has a label there is nothing to learn from, and the labels stay null.
+    """
     labelled = langid.identify(docs, langid.language_profiles(docs.select("text", "lang")))
     return (
-        labelled.where(F.col("_language.lang") != "und")
-        .withColumn("lang", F.coalesce("lang", "_language.lang"))
+        labelled.where("_language.letters")
+        .withColumn("lang", F.coalesce("lang", F.nullif("_language.lang", F.lit("und"))))
         .select(*docs.columns)
     )
 

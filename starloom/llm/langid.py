@@ -110,13 +110,13 @@ def language_profiles(labelled: DataFrame) -> DataFrame:
 
 
 def identify(docs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """All columns of `docs` plus a struct `_language` with lang and score.
+    """All columns of `docs` plus a struct `_language` with lang, score and letters.
 
     lang is the nearest language and score the cosine with its prototype, from
     0 to 1.  Null texts and texts without letters get `und` and 0, and so does
-    every text when there are no profiles; ties go to the first language by
-    name.  The model holds one vector per language and is sent to every
-    executor.
+    every text when there are no profiles; letters tells whether the text has
+    any.  Ties go to the first language by name.  The model holds one vector per
+    language and is sent to every executor.
     """
     rows = profiles.orderBy("lang", "dim").toPandas()
     langs = sorted(rows["lang"].unique())
@@ -127,21 +127,23 @@ def identify(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, model = shared.value
         for batch in batches:
-            found = [("und", 0.0)] * batch.num_rows
+            found = [("und", 0.0, False)] * batch.num_rows
             for rows, keys, counts in _counted(batch.column("text").to_pylist()):
                 vectors = gram_vectors(keys)
                 for row, places, times in zip(rows, *counts, strict=True):
                     vector = times @ vectors[places]
                     scores = model @ vector / max(float(np.linalg.norm(vector)), 1e-12)
+                    found[row] = ("und", 0.0, True)
                     if len(scores):
                         best = int(np.argmax(scores))
-                        found[row] = (langs[best], min(max(float(scores[best]), 0.0), 1.0))
+                        found[row] = (langs[best], min(max(float(scores[best]), 0.0), 1.0), True)
             answer = pa.StructArray.from_arrays(
-                [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"]
+                [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))],
+                ["lang", "score", "letters"],
             )
             yield pa.RecordBatch.from_arrays([*batch.columns, answer], names=[*batch.schema.names, "_language"])
 
-    return docs.mapInArrow(label, f"{_ddl(docs)}, _language struct<lang: string, score: double>")
+    return docs.mapInArrow(label, f"{_ddl(docs)}, _language struct<lang: string, score: double, letters: boolean>")
 
 
 def _ddl(df: DataFrame) -> str:

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starloom.llm import bytebpe, hmm, jaccard, langid, mixing, queries, sharding, tokenfiles
 
 WORDS = [f"w{i}" for i in range(200)]
@@ -134,6 +135,15 @@ def test_languages_of_odd_rows(spark, odd_docs):
     assert {r._language.lang for r in langid.identify(docs, langid.language_profiles(labelled.limit(0))).collect()} == {"und"}
 
 
+def test_documents_with_letters_stay_without_any_label(spark):
+    """Made-up documents: only those without letters go, whether or not others have a label to learn from."""
+    rows = [(1, "aaa bbb", None), (2, "ccc", None), (3, None, None), (4, "123 …", "x"), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {tuple(r) for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == set(rows[:2])
+    docs = docs.union(spark.createDataFrame([(6, "aaa ddd", "und"), (7, "ccc ccc", "y")], docs.schema))
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {(1, None), (2, "y"), (6, "und"), (7, "y")}
+
+
 def test_byte_bpe_equals_whole_texts(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(bytebpe, "CHUNK_CHARS", 32_768)
     ranks = queries.vocabulary("byte_bpe_50k.tiktoken")
