@@ -2,7 +2,8 @@
 
 The pages of one host are merged into a style tree: elements with the same tags
 and classes on the way from the root are one node.  Each node gets an importance
-from the entropy of what it holds over the host's pages.  A branch that shows
+from the entropy of what it holds over the host's pages, where copies of a page
+count once.  A branch that shows
 the same content everywhere tells nothing about a page and is removed; one whose
 content changes is kept.  Branches whose presentation alone says what they are
 (menus, page headers and footers, sidebars, notices, adverts, forms, comments)
@@ -45,6 +46,8 @@ _ASIDE_WORDS = frozenset(
     "pager toolbar widget skip search".split()
 )
 _MAIN = frozenset(("article", "main"))
+#: Elements that hold a whole page and are never removed for what they hold.
+_WHOLE = frozenset(("html", "body"))
 #: An element that ends an open one of the listed kinds.
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -83,7 +86,7 @@ def _step(path: int, style: str) -> int:
 
 
 def text_blocks(html: str) -> list[Block]:
-    """(nodes from the root, whether inside the article, text) of each block of a page that is not set aside.
+    """(nodes below the page's body, whether inside the article, text) of each block of a page that is not set aside.
 
     Unclosed and misnested elements are closed as browsers do; text without any
     element is a block of the page.
@@ -100,7 +103,7 @@ def text_blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            blocks.append((tuple(s[1] for s in stack[1:]), stack[-1][3], text))
+            blocks.append((tuple(s[1] for s in stack[1:] if s[0] not in _WHOLE), stack[-1][3], text))
 
     at = 0
     for token in _TOKEN.finditer(html):
@@ -152,6 +155,7 @@ def host_of(url: Column) -> Column:
 def style_trees(pages: DataFrame) -> DataFrame:
     """(host, node, pages, importance) of every node of each host's style tree.
 
+    Pages of a host with the same blocks count as one page, however often it was fetched.
     importance is the entropy of the node's content over the pages that have it,
     as a share of the largest possible: 0 for one content everywhere, 1 for a
     content of its own on each page.
@@ -159,23 +163,29 @@ def style_trees(pages: DataFrame) -> DataFrame:
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, nodes, texts = [], [], []
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            copies, nodes, texts = [], [], []
+            for html in batch.column(1).to_pylist():
                 held: dict[int, object] = {}
+                page = blake2b(digest_size=16)
                 for path, _, text in text_blocks(html or ""):
+                    page.update(f"{path} {text}\n".encode("utf-8", "replace"))
                     for node in set(path):
                         held.setdefault(node, blake2b(digest_size=8)).update(text.encode("utf-8", "replace") + b"\n")
-                hosts += [host] * len(held)
-                nodes += held
-                texts += [int.from_bytes(h.digest(), "little", signed=True) for h in held.values()]
+                copies.append(page.digest())
+                nodes.append(list(held))
+                texts.append([int.from_bytes(h.digest(), "little", signed=True) for h in held.values()])
+            lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(nodes, pa.int64()), pa.array(texts, pa.int64())], names=["host", "node", "content"]
+                [batch.column(0), pa.array(copies, pa.binary()), pa.array(nodes, lists), pa.array(texts, lists)],
+                names=["host", "page", "nodes", "contents"],
             )
 
     n = F.col("pages")
     return (
         pages.select(host_of(F.col("url")).alias("host"), "html")
-        .mapInArrow(contents, "host string, node long, content long")
+        .mapInArrow(contents, "host string, page binary, nodes array<long>, contents array<long>")
+        .dropDuplicates(["host", "page"])
+        .select("host", F.inline(F.arrays_zip(F.col("nodes").alias("node"), F.col("contents").alias("content"))).alias("node", "content"))
         .groupBy("host", "node", "content").agg(F.count("*").alias("n"))
         .groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log2("n")).alias("repeated"))
         .select("host", "node", "pages", F.when(n > 1, 1 - F.col("repeated") / (n * F.log2(n))).otherwise(1.0).alias("importance"))

@@ -73,3 +73,15 @@ def test_repeated_branches_are_removed(spark):
     pages = spark.createDataFrame([(i, f"http://b.example/{i}", html.format(i)) for i in range(8)], "page_id long, url string, html string")
     found = {r.page_id: r.text for r in mainhtml.main_text(pages, mainhtml.style_trees(pages)).collect()}
     assert found == {i: f"Story {i}" for i in range(8)}
+
+
+def texts_of(spark, htmls):
+    """Main texts of pages of one site, in order."""
+    pages = spark.createDataFrame([(i, f"http://c.example/{i}", html) for i, html in enumerate(htmls)], "page_id long, url string, html string")
+    return [r.text for r in mainhtml.main_text(pages, mainhtml.style_trees(pages)).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_empty_no_text(spark):
+    """Made-up pages without an article element: nine fetches of one page and another page."""
+    html = "<html><body><div class=body><p>Story {0}</p></div></body></html>"
+    assert texts_of(spark, [html.format(i // 9) for i in range(10)]) == ["Story 0"] * 9 + ["Story 1"]
