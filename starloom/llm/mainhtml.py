@@ -9,7 +9,9 @@ content changes is kept.  Branches whose presentation alone says what they are
 (menus, page headers and footers, sidebars, notices, adverts, forms, comments)
 have no importance on any page, which also serves hosts with few pages.
 
-On pages with an article or main element only its branches count.
+On pages with an article or main element only its branches count.  They are
+judged in the same way, but over distinct articles, so that an article shown on
+several pages is not taken for a box that the site repeats.
 """
 
 from __future__ import annotations
@@ -46,8 +48,8 @@ _ASIDE_WORDS = frozenset(
     "pager toolbar widget skip search".split()
 )
 _MAIN = frozenset(("article", "main"))
-#: Elements that hold a whole page and are never removed for what they hold.
-_WHOLE = frozenset(("html", "body"))
+#: Elements that hold a whole page or article and are never removed for what they hold.
+_WHOLE = frozenset(("html", "body", "article", "main"))
 #: An element that ends an open one of the listed kinds.
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -62,7 +64,10 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
 
-Block = tuple[tuple[int, ...], bool, str]
+#: Where a text is: on the page, in its main element, or in an article.
+_PAGE, _IN_MAIN, _IN_ARTICLE = range(3)
+
+Block = tuple[tuple[int, ...], int, str]
 
 
 def _style(name: str, attributes: str, in_main: bool) -> tuple[str, bool]:
@@ -86,13 +91,15 @@ def _step(path: int, style: str) -> int:
 
 
 def text_blocks(html: str) -> list[Block]:
-    """(nodes below the page's body, whether inside the article, text) of each block of a page that is not set aside.
+    """(nodes, place, text) of each block of a page that is not set aside.
 
+    The nodes are those below the body, main element or article that the block is
+    in.  Where there is a main element or an article, only blocks in one come back.
     Unclosed and misnested elements are closed as browsers do; text without any
     element is a block of the page.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # name, node, set aside, inside the article
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, _PAGE)]  # name, node, set aside, place
     held: list[str] = []
 
     def read(text: str) -> None:
@@ -103,7 +110,8 @@ def text_blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            blocks.append((tuple(s[1] for s in stack[1:] if s[0] not in _WHOLE), stack[-1][3], text))
+            place = stack[-1][3]
+            blocks.append((tuple(s[1] for s in stack[1:] if s[3] == place and s[0] not in _WHOLE), place, text))
 
     at = 0
     for token in _TOKEN.finditer(html):
@@ -114,7 +122,7 @@ def text_blocks(html: str) -> list[Block]:
             read(" ")
         if not name or (name in _VOID and name in _INLINE):
             continue
-        style, alone = ("", False) if token["end"] else _style(name, token["attributes"], stack[-1][3])
+        style, alone = ("", False) if token["end"] else _style(name, token["attributes"], stack[-1][3] > _PAGE)
         opened = any(s[0] == name for s in stack)
         if name not in _INLINE:
             close_block()
@@ -128,14 +136,15 @@ def text_blocks(html: str) -> list[Block]:
             continue
         if name not in _INLINE:
             _end_implied(stack, name)
-        _, node, aside, in_main = stack[-1]
-        stack.append((name, _step(node, style), aside or alone, in_main or name in _MAIN))
+        _, node, aside, place = stack[-1]
+        place = max(place, {"main": _IN_MAIN, "article": _IN_ARTICLE}.get(name, _PAGE))
+        stack.append((name, _step(node, style), aside or alone, place))
     read(html[at:])
     close_block()
-    return blocks
+    return [b for b in blocks if b[1] > _PAGE] or blocks
 
 
-def _end_implied(stack: list[tuple[str, int, bool, bool]], name: str) -> None:
+def _end_implied(stack: list[tuple[str, int, bool, int]], name: str) -> None:
     """Close the elements that the start of a block element `name` ends: a paragraph, or a sibling such as the last item."""
     if stack[-1][0] == "p":
         stack.pop()
@@ -156,6 +165,7 @@ def style_trees(pages: DataFrame) -> DataFrame:
     """(host, node, pages, importance) of every node of each host's style tree.
 
     Pages of a host with the same blocks count as one page, however often it was fetched.
+    Nodes in an article are counted over distinct articles, whatever is around them.
     importance is the entropy of the node's content over the pages that have it,
     as a share of the largest possible: 0 for one content everywhere, 1 for a
     content of its own on each page.
@@ -163,20 +173,23 @@ def style_trees(pages: DataFrame) -> DataFrame:
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            copies, nodes, texts = [], [], []
-            for html in batch.column(1).to_pylist():
-                held: dict[int, object] = {}
-                page = blake2b(digest_size=16)
-                for path, _, text in text_blocks(html or ""):
-                    page.update(f"{path} {text}\n".encode("utf-8", "replace"))
-                    for node in set(path):
-                        held.setdefault(node, blake2b(digest_size=8)).update(text.encode("utf-8", "replace") + b"\n")
-                copies.append(page.digest())
-                nodes.append(list(held))
-                texts.append([int.from_bytes(h.digest(), "little", signed=True) for h in held.values()])
+            hosts, copies, nodes, texts = [], [], [], []
+            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                blocks = text_blocks(html or "")
+                for place in sorted({b[1] for b in blocks}):
+                    held: dict[int, object] = {}
+                    page = blake2b(digest_size=16)
+                    for path, _, text in (b for b in blocks if b[1] == place):
+                        page.update(f"{path} {text}\n".encode("utf-8", "replace"))
+                        for node in set(path):
+                            held.setdefault(node, blake2b(digest_size=8)).update(text.encode("utf-8", "replace") + b"\n")
+                    hosts.append(host)
+                    copies.append(page.digest())
+                    nodes.append(list(held))
+                    texts.append([int.from_bytes(h.digest(), "little", signed=True) for h in held.values()])
             lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(copies, pa.binary()), pa.array(nodes, lists), pa.array(texts, lists)],
+                [pa.array(hosts, pa.string()), pa.array(copies, pa.binary()), pa.array(nodes, lists), pa.array(texts, lists)],
                 names=["host", "page", "nodes", "contents"],
             )
 
@@ -207,10 +220,8 @@ def main_text(pages: DataFrame, trees: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for html, gone in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                blocks, gone = text_blocks(html or ""), set(gone or ())
-                article = any(inside for _, inside, _ in blocks)
-                # an article is content even where a site shows it on several pages
-                texts.append("\n".join(t for path, inside, t in blocks if (inside if article else gone.isdisjoint(path))))
+                gone = set(gone or ())
+                texts.append("\n".join(t for path, _, t in text_blocks(html or "") if gone.isdisjoint(path)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}

@@ -85,3 +85,11 @@ def test_copies_of_a_page_empty_no_text(spark):
     """Made-up pages without an article element: nine fetches of one page and another page."""
     html = "<html><body><div class=body><p>Story {0}</p></div></body></html>"
     assert texts_of(spark, [html.format(i // 9) for i in range(10)]) == ["Story 0"] * 9 + ["Story 1"]
+
+
+def test_repeated_boxes_in_articles_are_removed(spark):
+    """Made-up pages: a box in every article goes; an article shown on many pages, each with other text around it, stays."""
+    html = "<main><p>Seen {1} times</p><article><p>Story {0}</p><div class=box><p>Always the same</p></div></article></main>"
+    assert texts_of(spark, [html.format(i, i) for i in range(8)]) == [f"Seen {i} times\nStory {i}" for i in range(8)]
+    box = "\nAlways the same"
+    assert texts_of(spark, [html.format("A", i) for i in range(8)]) == [f"Seen {i} times\nStory A{box}" for i in range(8)]
