@@ -7,7 +7,10 @@ count once.  A branch that shows
 the same content everywhere tells nothing about a page and is removed; one whose
 content changes is kept.  Branches whose presentation alone says what they are
 (menus, page headers and footers, sidebars, notices, adverts, forms, comments)
-have no importance on any page, which also serves hosts with few pages.
+have no importance on any page, which also serves hosts with few pages.  Layout
+elements around an article or main element, such as a form or a box named after
+its sidebar, do not set it aside, and inside an article single words of names
+decide nothing.
 
 On pages with an article or main element only its branches count.  They are
 judged in the same way, but over distinct articles, so that an article shown on
@@ -47,6 +50,10 @@ _ASIDE_WORDS = frozenset(
     "breadcrumbs header masthead footer comment comments reply replies respond disqus related share sharing social pagination "
     "pager toolbar widget skip search".split()
 )
+#: Names, inside an article, of what others wrote there; it changes from page to page as the article does.
+_FOREIGN_NAMES = frozenset(
+    "ad ads advert adverts advertisement comment comments comment-list comments-area commentlist respond disqus_thread".split()
+)
 _MAIN = frozenset(("article", "main"))
 #: Elements that hold a whole page or article and are never removed for what they hold.
 _WHOLE = frozenset(("html", "body", "article", "main"))
@@ -66,24 +73,29 @@ _ATTRIBUTE = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*
 
 #: Where a text is: on the page, in its main element, or in an article.
 _PAGE, _IN_MAIN, _IN_ARTICLE = range(3)
+#: Whether a branch is set aside: not, except for an article or main element in it, or except for a main element.
+_KEPT, _LOOSE, _FIRM = range(3)
 
 Block = tuple[tuple[int, ...], int, str]
 
 
-def _style(name: str, attributes: str, in_main: bool) -> tuple[str, bool]:
-    """(how an element presents itself, whether that alone sets it aside)."""
+def _style(name: str, attributes: str, place: int, parent: str) -> tuple[str, int]:
+    """(how an element presents itself, whether that alone sets it aside: _KEPT, _LOOSE or _FIRM)."""
     found = {a.lower(): (b or c or d).lower() for a, b, c, d in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
     words = [w for key in ("class", "id") for w in re.findall(r"[^\W\d_]+", found.get(key, ""))]
-    aside = (
-        name in _ASIDE
-        or (name == "header" and not in_main)
+    names = {*found.get("class", "").split(), *found.get("id", "").split()}
+    firm = (name in _ASIDE and name != "form") or (name not in _MAIN and not _FOREIGN_NAMES.isdisjoint(names))
+    telling = _ASIDE_WORDS if place == _PAGE else _ASIDE_WORDS - {"header"} if place == _IN_MAIN else frozenset()
+    loose = (
+        (name == "form" and parent != "body")  # some sites put the whole page into a form
+        or (name == "header" and place == _PAGE)
         or found.get("role") in _ASIDE_ROLES
         or "hidden" in found
         or found.get("aria-hidden") == "true"
         or "display:none" in found.get("style", "").replace(" ", "")
-        or (name not in _MAIN and name not in ("html", "body") and not _ASIDE_WORDS.isdisjoint(words))
+        or (name not in _WHOLE and not telling.isdisjoint(words))
     )
-    return " ".join([name, *sorted(set(words))]), aside
+    return " ".join([name, *sorted(set(words))]), _FIRM if firm else _LOOSE if loose else _KEPT
 
 
 def _step(path: int, style: str) -> int:
@@ -99,7 +111,7 @@ def text_blocks(html: str) -> list[Block]:
     element is a block of the page.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, int, bool, int]] = [("", 0, False, _PAGE)]  # name, node, set aside, place
+    stack: list[tuple[str, int, int, int]] = [("", 0, _KEPT, _PAGE)]  # name, node, set aside, place
     held: list[str] = []
 
     def read(text: str) -> None:
@@ -122,7 +134,7 @@ def text_blocks(html: str) -> list[Block]:
             read(" ")
         if not name or (name in _VOID and name in _INLINE):
             continue
-        style, alone = ("", False) if token["end"] else _style(name, token["attributes"], stack[-1][3] > _PAGE)
+        style, alone = ("", _KEPT) if token["end"] else _style(name, token["attributes"], stack[-1][3], stack[-1][0])
         opened = any(s[0] == name for s in stack)
         if name not in _INLINE:
             close_block()
@@ -138,13 +150,15 @@ def text_blocks(html: str) -> list[Block]:
             _end_implied(stack, name)
         _, node, aside, place = stack[-1]
         place = max(place, {"main": _IN_MAIN, "article": _IN_ARTICLE}.get(name, _PAGE))
-        stack.append((name, _step(node, style), aside or alone, place))
+        if name == "main" or (name == "article" and aside == _LOOSE):
+            aside = _KEPT
+        stack.append((name, _step(node, style), max(aside, alone), place))
     read(html[at:])
     close_block()
     return [b for b in blocks if b[1] > _PAGE] or blocks
 
 
-def _end_implied(stack: list[tuple[str, int, bool, int]], name: str) -> None:
+def _end_implied(stack: list[tuple[str, int, int, int]], name: str) -> None:
     """Close the elements that the start of a block element `name` ends: a paragraph, or a sibling such as the last item."""
     if stack[-1][0] == "p":
         stack.pop()

@@ -93,3 +93,19 @@ def test_repeated_boxes_in_articles_are_removed(spark):
     assert texts_of(spark, [html.format(i, i) for i in range(8)]) == [f"Seen {i} times\nStory {i}" for i in range(8)]
     box = "\nAlways the same"
     assert texts_of(spark, [html.format("A", i) for i in range(8)]) == [f"Seen {i} times\nStory A{box}" for i in range(8)]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<article><header class="entry-header"><h1>Title</h1></header><p>Text</p></article>',
+        '<main><div class="page-header"><h1>Title</h1></div><p>Text</p></main>',
+        '<div class="has-sidebar"><article><h1>Title</h1><p>Text</p></article><div class="sidebar">no</div></div>',
+        '<body><form id="page"><nav>no</nav><div><h1>Title</h1><p>Text</p></div></form></body>',
+        '<div><form><main><h1>Title</h1><p>Text</p></main></form></div>',
+        '<article><h1>Title</h1><p>Text</p></article><aside><article>no</article></aside>',
+    ],
+)
+def test_layout_names_lose_no_main_text(html):
+    """Made-up pages whose headline or article is in an element with a telling name."""
+    assert [text for _, _, text in mainhtml.text_blocks(html)] == ["Title", "Text"]
