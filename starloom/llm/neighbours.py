@@ -23,7 +23,7 @@ PROJECTIONS = 64
 #: A vector is verified when it collides with the query in this share of the projections.
 THRESHOLD = 0.75
 #: Windows stop widening when this share of a block, and four times `k` vectors, have been verified.
-VERIFIED = 0.04
+VERIFIED = 0.12
 #: First half-width of the windows as a share of the items' length, and its growth.
 WIDTH, GROWTH = 1.0, 1.2
 

@@ -42,6 +42,15 @@ def test_neighbours_recall(spark, sf001):
     assert all(found[q][i] == pytest.approx(s, abs=1e-12) for q in best for i, s in best[q] if i in found[q])
 
 
+def test_neighbours_recall_in_a_full_block():
+    """Made-up vectors without any structure, as many as are searched at a time."""
+    x, ids = np.random.default_rng(5).standard_normal((4096, 64)), np.arange(4096)
+    length = np.linalg.norm(x, axis=1).max()
+    found = {q: set(near.tolist()) for q, near, _ in neighbours.count_collisions((ids[::20], x[::20]), (ids, x), 20, length, 11)}
+    best = brute(x, ids, 20, 20, lambda q: x @ q)
+    assert np.mean([len(found[q] & {i for i, _ in best[q]}) / 20 for q in best]) >= 0.9
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 2.0]), (1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [0.0, 0.0]), (5, [1.0, 1.0]), (6, [1.0, 1.0]), (7, [float("inf"), 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
