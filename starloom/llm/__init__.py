@@ -16,4 +16,7 @@ session helpers, and nothing outside this subpackage imports them.
 | `mainhtml` | extract the main text of web pages with site style trees |
 | `tokenfiles` | token-id shard files with a minimal perfect hash index |
 | `bytebpe` | byte-level BPE encoding of overlapping chunks, and decoding |
+| `phrases` | phrases that hold together, from a weighted de Bruijn graph of words |
+| `licenses` | licenses named or quoted in texts, by ordered signature rules |
+| `turntrie` | trie of conversations with shared first turns, built by halving |
 """

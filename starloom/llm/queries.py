@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bytebpe, hmm, jaccard, langid, mainhtml, mixing, neighbours, sharding, tokenfiles, topk
+from starloom.llm import bytebpe, hmm, jaccard, langid, licenses, mainhtml, mixing, neighbours, phrases, sharding, tokenfiles, topk, turntrie
 from starloom.llm.common import table
 from starloom.llm.vectors import usable
 from starloom.session import ensure_checkpoint_dir
@@ -79,3 +79,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     texts = mainhtml.main_text(pages, mainhtml.style_trees(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most."""
+    return phrases.top_phrases(table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return licenses.license_report(table(spark, folder, "documents"))
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Which first turns conversations share, once each hundred of them opens like its first one."""
+    return turntrie.trie(turntrie.with_shared_openings(turntrie.turn_names(table(spark, folder, "conversations"))))

@@ -46,10 +46,13 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and start byte of every word, and the offsets of the rows in them."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and start byte of every word, and the offsets of the rows in them.
+
+    `separators` tells for each byte value whether it ends words.
+    """
     data = _LOWER[data]
-    space = _SPACE[data]
+    space = separators[data]
     first = ~space
     first[1:] &= space[:-1]
     bounds = offsets[(offsets > 0) & (offsets < len(data))]
