@@ -327,6 +327,11 @@ def time_of_day_dimension(spark: SparkSession, root: str) -> DataFrame:
     return seeds.time_dimension(spark, None)
 
 
+def language_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The shared language dimension grown from empty."""
+    return seeds.language_dimension(spark, None, rec.read_table(spark, root, "language_list"))
+
+
 def currency_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Shared currencies from the currency list, ordered by code."""
     return seeds.currency_dimension(spark, None, rec.read_table(spark, root, "currency_list")).orderBy("currency_code")

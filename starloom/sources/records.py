@@ -94,6 +94,11 @@ def parse_envelope(message: Column) -> Column:
     })
 
 
+def is_one_value(message: Column) -> Column:
+    """Whether the text holds one complete JSON value and nothing after it, which the parser does not check."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), message, F.lit("]"))) == 1, F.lit(False))
+
+
 def spread(records: DataFrame) -> DataFrame:
     """Hash-partition a batch by record coordinate when it has fewer splits than cores.
 
@@ -117,13 +122,13 @@ def with_envelope(records: DataFrame) -> DataFrame:
 
     Adds `sequence_id, event_name, event_data, _ts, user_property,
     corrupt_text` and `parseable`, which is true when the text is valid UTF-8
-    holding a JSON object (mistyped fields do not make it unparseable).
+    holding one JSON object (mistyped fields do not make it unparseable).
     """
     msg = decode_message("value")
     # The parse is wrapped in a one-row generator: filters on parsed fields then
     # stay above it instead of being pushed below with a second copy of the
     # parse, so each record is parsed exactly once.
-    parsed = F.struct(msg.alias("message"), parse_envelope(msg).alias("_env"))
+    parsed = F.struct(msg.alias("message"), parse_envelope(msg).alias("_env"), is_one_value(msg).alias("_one"))
     staged = spread(records).select(*records.columns, F.inline(F.array(parsed)))
     e = F.col("_env")
     any_field = (
@@ -138,6 +143,7 @@ def with_envelope(records: DataFrame) -> DataFrame:
         & F.is_valid_utf8(F.col("message"))
         & e.isNotNull()
         & (e[_CORRUPT].isNull() | any_field)
+        & F.col("_one")
     )
     return staged.select(
         *[c for c in records.columns if c != "_env"],
@@ -147,8 +153,8 @@ def with_envelope(records: DataFrame) -> DataFrame:
         e["eventData"].alias("event_data"),
         e["_ts"].alias("_ts"),
         e["userProperty"].alias("user_property"),
-        # text of white space alone parses to nothing and is not flagged by the parser
-        F.coalesce(e[_CORRUPT], F.when(F.col("message").rlike(r"^\s+$"), F.col("message"))).alias("corrupt_text"),
+        # the parser flags neither text after a complete object nor white space alone
+        F.coalesce(e[_CORRUPT], F.when(~F.col("_one") & (F.length("message") > 0), F.col("message"))).alias("corrupt_text"),
         F.coalesce(parseable, F.lit(False)).alias("parseable"),
     )
 
@@ -204,7 +210,7 @@ def flatten_events(records: DataFrame) -> DataFrame:
     not NULL (an empty id is kept).  Values are kept as sent.
     """
     parsed = with_envelope(records)
-    kept = parsed.where(F.col("user_property")["user_id"].isNotNull())
+    kept = parsed.where(F.col("parseable") & F.col("user_property")["user_id"].isNotNull())
     return unique_records(kept.select(*flat_columns()))
 
 
@@ -217,7 +223,7 @@ def production_events(records: DataFrame, staging_marker: str = "test", extra: l
     result is the same and the shuffle is smaller.
     """
     parsed = with_envelope(records.where(~is_staging_topic("topic", staging_marker)))
-    kept = parsed.where(F.col("user_property")["user_id"].isNotNull())
+    kept = parsed.where(F.col("parseable") & F.col("user_property")["user_id"].isNotNull())
     cols = flat_columns() + [F.col(c) for c in (extra or [])]
     flat = kept.select(*cols)
     return unique_records(flat) if dedupe else flat
@@ -227,7 +233,7 @@ def staging_events(records: DataFrame, staging_marker: str = "test", extra: list
                    dedupe: bool = True) -> DataFrame:
     """Identified events of staging topics only (a dot-separated part equal to the marker)."""
     parsed = with_envelope(records.where(is_staging_topic("topic", staging_marker)))
-    kept = parsed.where(F.col("user_property")["user_id"].isNotNull())
+    kept = parsed.where(F.col("parseable") & F.col("user_property")["user_id"].isNotNull())
     cols = flat_columns() + [F.col(c) for c in (extra or [])]
     flat = kept.select(*cols)
     return unique_records(flat) if dedupe else flat

@@ -46,7 +46,13 @@ def test_resends_in_any_order(spark, landed, tmp_path):
     assert found == [("fast", 0, 1), ("fast", 1, 1), ("fast", 2, 1), ("slow", 0, 2), ("slow", 2, 1), ("slow", 3, 1)]
 
 
-def test_single_quotes_and_white_space_are_flagged(spark):
-    rows = [("t", 0, i, None, bytearray(v), START) for i, v in enumerate([b"{'eventName':'a'}", b"  ", b'{"eventName":"a"}'])]
-    found = {r.kafka_offset: r.corrupt_text for r in rec.parse_envelopes(spark.createDataFrame(rows, rec.RECORD_SCHEMA)).collect()}
-    assert found == {0: "{'eventName':'a'}", 1: "  ", 2: None}
+def test_text_that_is_not_one_object_is_flagged(spark):
+    good = b'{"eventName":"a","userProperty":{"user_id":"u"}}'
+    values = [b"{'eventName':'a'}", b"  ", good + b" x", good + good, good + b"," + good, good + b"}", good + b" \n", good]
+    rows = [("t", 0, i, None, bytearray(v), START) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, rec.RECORD_SCHEMA)
+    found = {r.kafka_offset: (r.corrupt_text, r.event_name) for r in rec.parse_envelopes(records).collect()}
+    assert [i for i, (text, _) in found.items() if text is None] == [6, 7]
+    assert all(text in (None, values[i].decode()) for i, (text, _) in found.items())
+    assert found[2][1] == "a"  # fields that did parse are kept
+    assert sorted(r.kafka_offset for r in rec.production_events(records).collect()) == [6, 7]
