@@ -5,7 +5,7 @@ similar sets must share a shingle among the first (1 - threshold) of each.  The
 steps:
 
 1. Equal shingle sets collapse into one class; only classes are compared.
-2. A fixed-size table of counters, summed over all documents, gives the order.
+2. A table of counters, summed over all documents, gives the order.
    Any order gives the same result; a rare-first one keeps shared passages out
    of the prefixes.
 3. Classes meet in the buckets of their prefix shingles.  In each bucket the
@@ -36,8 +36,9 @@ from starloom.llm.common import small_batches, staged
 from starloom.llm.components import components
 from starloom.llm.words import shingle_sets
 
-#: Counters of the frequency table that orders shingles (4 bytes each, sent to every executor).
-COUNTERS = 1 << 20
+#: Counters of the frequency table that orders shingles (1 byte each, sent to every executor).
+#: Their number grows with the shingles, so that unrelated ones seldom share a counter.
+LEAST_COUNTERS, MOST_COUNTERS = 1 << 20, 1 << 26
 #: Marks of the table by which texts are picked before they are joined (1 byte each, sent to every executor).
 MARKS = 1 << 22
 #: Least number of hash ranges of the suffix filter, and the number to which they are folded inside the buckets.
@@ -58,31 +59,39 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """Documents per shingle, by hash into a fixed number of counters; summed as a tree over the tasks."""
+def shingle_counts(texts: DataFrame, width: int, counters: int) -> np.ndarray:
+    """Documents per shingle, up to 255, by hash into `counters` counters; summed as a tree over the tasks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
+        counts = np.zeros(counters, np.uint8)
+        held, size = [], 0
         for batch in batches:
-            held, size = [], 0
             for _, shingles in shingle_sets(batch.column(0), width):
-                held.append(shingles)
+                held.append(shingles & np.uint64(counters - 1))
                 size += len(shingles)
                 if size >= 500_000:
-                    counts += _tally(held)
+                    _tally(counts, held)
                     held, size = [], 0
-            counts += _tally(held)
+        _tally(counts, held)
         yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
 
-    rows = texts.mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint32))
-    return rows.treeReduce(np.add, depth=3) if rows.getNumPartitions() else np.zeros(COUNTERS, np.uint32)
+    rows = texts.mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint8))
+    return rows.treeReduce(_add_up, depth=3) if rows.getNumPartitions() else np.zeros(counters, np.uint8)
 
 
-def _tally(held: list[np.ndarray]) -> np.ndarray:
-    if not held:
-        return np.zeros(COUNTERS, np.uint32)
-    slots = (np.concatenate(held) & np.uint64(COUNTERS - 1)).astype(np.int64)
-    return np.bincount(slots, minlength=COUNTERS).astype(np.uint32)
+def _tally(counts: np.ndarray, held: list[np.ndarray]) -> None:
+    if held:
+        slots, times = np.unique(np.concatenate(held), return_counts=True)
+        counts[slots] = np.minimum(counts[slots] + times, 255)
+
+
+def _add_up(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.where(a > 255 - b, np.uint8(255), a + b)
+
+
+def _counters(shingles: int) -> int:
+    """How many counters to use: at least one for every eight shingles, within the bounds."""
+    return min(max(LEAST_COUNTERS, 1 << (shingles // 8).bit_length()), MOST_COUNTERS)
 
 
 def _classes(docs: DataFrame, width: int) -> DataFrame:
@@ -118,7 +127,7 @@ def _prefixes(docs: DataFrame, width: int, percent: int, counts) -> DataFrame:
                 if not n or key in seen:
                     continue
                 seen.add(key)
-                order = np.lexsort((shingles, table[shingles & np.uint64(COUNTERS - 1)]))
+                order = np.lexsort((shingles, table[shingles & np.uint64(len(table) - 1)]))
                 size = n - (percent * n + 99) // 100 + 1
                 held.append((shingles[order[:size]].view(np.int64), key, n))
                 rows += size
@@ -262,7 +271,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     members = staged(_classes(docs, width))
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs.select("text"), width))
+    counters = _counters(members.agg(F.sum("n_shingles")).first()[0] or 0)
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs.select("text"), width, counters))
     bucket = Window.partitionBy("token")
     buckets = staged(
         _prefixes(docs, width, percent, counts)

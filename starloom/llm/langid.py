@@ -124,30 +124,26 @@ def identify(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     model = (model / np.maximum(np.linalg.norm(model, axis=1, keepdims=True), 1e-12)).astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast((langs, model))
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<lang: string, score: double, letters: boolean>")
+    def label(texts: pa.Array) -> pa.Array:
         langs, model = shared.value
-        for batch in batches:
-            found = [("und", 0.0, False)] * batch.num_rows
-            for rows, keys, counts in _counted(batch.column("text").to_pylist()):
-                vectors = gram_vectors(keys)
-                for row, places, times in zip(rows, *counts, strict=True):
-                    vector = times @ vectors[places]
-                    scores = model @ vector / max(float(np.linalg.norm(vector)), 1e-12)
-                    found[row] = ("und", 0.0, True)
-                    if len(scores):
-                        best = int(np.argmax(scores))
-                        found[row] = (langs[best], min(max(float(scores[best]), 0.0), 1.0), True)
-            answer = pa.StructArray.from_arrays(
-                [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))],
-                ["lang", "score", "letters"],
-            )
-            yield pa.RecordBatch.from_arrays([*batch.columns, answer], names=[*batch.schema.names, "_language"])
-
-    return docs.mapInArrow(label, f"{_ddl(docs)}, _language struct<lang: string, score: double, letters: boolean>")
-
-
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema)
+        found = [("und", 0.0, False)] * len(texts)
+        for rows, keys, counts in _counted(texts.to_pylist()):
+            vectors = gram_vectors(keys)
+            for row, places, times in zip(rows, *counts, strict=True):
+                vector = times @ vectors[places]
+                scores = model @ vector / max(float(np.linalg.norm(vector)), 1e-12)
+                found[row] = ("und", 0.0, True)
+                if len(scores):
+                    best = int(np.argmax(scores))
+                    found[row] = (langs[best], min(max(float(scores[best]), 0.0), 1.0), True)
+        return pa.StructArray.from_arrays(
+            [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))],
+            ["lang", "score", "letters"],
+        )
+
+    # Marked so that a filter on the answer does not run the function a second time.
+    return docs.withColumn("_language", label.asNondeterministic()("text"))
 
 
 def _counted(texts: list[str | None]) -> Iterator[tuple[list[int], np.ndarray, tuple[list[np.ndarray], list[np.ndarray]]]]:
