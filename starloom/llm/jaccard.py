@@ -5,7 +5,7 @@ similar sets must share a shingle among the first (1 - threshold) of each.  The
 steps:
 
 1. Equal shingle sets collapse into one class; only classes are compared.
-2. A table of counters, summed over all documents, gives the order.
+2. A fixed-size table of counters, summed over all documents, gives the order.
    Any order gives the same result; a rare-first one keeps shared passages out
    of the prefixes.
 3. Classes meet in the buckets of their prefix shingles.  In each bucket the
@@ -23,7 +23,7 @@ filter tells long texts apart as well as short ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -37,8 +37,9 @@ from starloom.llm.components import components
 from starloom.llm.words import shingle_sets
 
 #: Counters of the frequency table that orders shingles (1 byte each, sent to every executor).
-#: Their number grows with the shingles, so that unrelated ones seldom share a counter.
-LEAST_COUNTERS, MOST_COUNTERS = 1 << 20, 1 << 26
+COUNTERS = 1 << 23
+#: Counters that are summed together.
+COUNTER_BLOCK = 1 << 14
 #: Marks of the table by which texts are picked before they are joined (1 byte each, sent to every executor).
 MARKS = 1 << 22
 #: Least number of hash ranges of the suffix filter, and the number to which they are folded inside the buckets.
@@ -59,39 +60,52 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def shingle_counts(texts: DataFrame, width: int, counters: int) -> np.ndarray:
-    """Documents per shingle, up to 255, by hash into `counters` counters; summed as a tree over the tasks."""
+def summed_counters(rows: DataFrame, size: int, slots: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """A table of `size` counters, up to 255 each, that counts the slots given for all rows.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(counters, np.uint8)
-        held, size = [], 0
-        for batch in batches:
-            for _, shingles in shingle_sets(batch.column(0), width):
-                held.append(shingles & np.uint64(counters - 1))
-                size += len(shingles)
-                if size >= 500_000:
-                    _tally(counts, held)
-                    held, size = [], 0
-        _tally(counts, held)
-        yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
-
-    rows = texts.mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint8))
-    return rows.treeReduce(_add_up, depth=3) if rows.getNumPartitions() else np.zeros(counters, np.uint8)
-
-
-def _tally(counts: np.ndarray, held: list[np.ndarray]) -> None:
-    if held:
-        slots, times = np.unique(np.concatenate(held), return_counts=True)
-        counts[slots] = np.minimum(counts[slots] + times, 255)
-
-
-def _add_up(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.where(a > 255 - b, np.uint8(255), a + b)
+    Each core fills one table, however many splits the input has.  The tables
+    are summed block by block, so no task holds more than one table.
+    """
 
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(size, np.uint8)
+        for batch in batches:
+            for found in slots(batch):
+                places, times = np.unique(found, return_counts=True)
+                table[places] = np.minimum(table[places] + times, 255)
+        blocks = table.reshape(-1, COUNTER_BLOCK)
+        yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks), dtype=np.int32), "held": [x.tobytes() for x in blocks]})
+
+    def add_up(tables: pa.Table) -> pa.Table:
+        total = np.zeros(COUNTER_BLOCK, np.int64)
+        for held in tables["held"]:
+            total += np.frombuffer(held.as_buffer(), np.uint8)
+        return pa.table({"block": tables["block"][:1], "held": [np.minimum(total, 255).astype(np.uint8).tobytes()]})
+
+    schema = "block int, held binary"
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    summed = rows.coalesce(cores).mapInArrow(fill, schema).groupBy("block").applyInArrow(add_up, schema)
+    table = np.zeros((size // COUNTER_BLOCK, COUNTER_BLOCK), np.uint8)
+    for row in summed.toLocalIterator():
+        table[row["block"]] = np.frombuffer(row["held"], np.uint8)
+    return table.ravel()
+
+
+def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """Documents per shingle, by hash into COUNTERS counters."""
+
+    def slots(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        held, size = [], 0
+        for _, shingles in shingle_sets(batch.column(0), width):
+            held.append((shingles & np.uint64(COUNTERS - 1)).astype(np.int64))
+            size += len(shingles)
+            if size >= 500_000:
+                yield np.concatenate(held)
+                held, size = [], 0
+        if held:
+            yield np.concatenate(held)
 
-def _counters(shingles: int) -> int:
-    """How many counters to use: at least one for every eight shingles, within the bounds."""
-    return min(max(LEAST_COUNTERS, 1 << (shingles // 8).bit_length()), MOST_COUNTERS)
+    return summed_counters(texts, COUNTERS, slots)
 
 
 def _classes(docs: DataFrame, width: int) -> DataFrame:
@@ -127,7 +141,7 @@ def _prefixes(docs: DataFrame, width: int, percent: int, counts) -> DataFrame:
                 if not n or key in seen:
                     continue
                 seen.add(key)
-                order = np.lexsort((shingles, table[shingles & np.uint64(len(table) - 1)]))
+                order = np.lexsort((shingles, table[shingles & np.uint64(COUNTERS - 1)]))
                 size = n - (percent * n + 99) // 100 + 1
                 held.append((shingles[order[:size]].view(np.int64), key, n))
                 rows += size
@@ -158,16 +172,8 @@ def _picked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     A table of fixed size marks the hashes of the wanted ids.
     """
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(MARKS, bool)
-        for batch in batches:
-            marks[batch.column(0).to_numpy()] = True
-        yield pa.RecordBatch.from_pydict({"marks": [marks.tobytes()]})
-
     place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("place")
-    rows = wanted.select(place).mapInArrow(mark, "marks binary").rdd.map(lambda r: np.frombuffer(r[0], bool))
-    marks = rows.treeReduce(np.logical_or, depth=3) if rows.getNumPartitions() else np.zeros(MARKS, bool)
+    marks = summed_counters(wanted.select(place), MARKS, lambda batch: iter([batch.column(0).to_numpy()])) > 0
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,8 +277,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     members = staged(_classes(docs, width))
-    counters = _counters(members.agg(F.sum("n_shingles")).first()[0] or 0)
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs.select("text"), width, counters))
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs.select("text"), width))
     bucket = Window.partitionBy("token")
     buckets = staged(
         _prefixes(docs, width, percent, counts)
