@@ -6,7 +6,10 @@ import io
 
 import pytest
 
-from starloom.plans import loads, quality, reports
+from starloom.config import LoadConfig
+from starloom.plans import custom_facts, loads, quality, reports
+from starloom.plans.facts import build_fact
+from starloom.sources import records as rec
 
 JOBS = {
     **{n: getattr(loads, n) for n in [
@@ -26,9 +29,18 @@ JOBS = {
         "ad_load_time_quantiles", "fact_key_coverage", "new_vs_returning_users", "user_purchase_totals",
     ]},
     **{n: getattr(quality, n) for n in [
-        "latest_user_record", "user_dimension_upsert", "location_text_repair", "warehouse_constraint_check",
-        "table_schema_evolution", "custom_fact_load", "load_rejects_quarantine",
+        "latest_user_record", "location_text_repair", "table_schema_evolution", "load_rejects_quarantine",
     ]},
+    # Jobs that store their result and read it back: the plan of what they store.
+    "user_dimension_upsert": lambda spark, root: quality.upsert_users(
+        rec.read_table(spark, root, "known_users"), quality.upsert_source(spark, root)
+    ),
+    "warehouse_constraint_check": lambda spark, root: quality.check_users(rec.read_table(spark, root, "known_users")).unionByName(
+        quality.check_currencies(rec.read_table(spark, root, "currency_list"))
+    ),
+    "custom_fact_load": lambda spark, root: build_fact(
+        rec.production_events(rec.read_table(spark, root, "app_events")), custom_facts.CRASH_FACT.spec(), LoadConfig()
+    ),
 }
 
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]

@@ -3,7 +3,14 @@ schema evolution and user-declared facts."""
 
 from collections import Counter
 
-from starloom.plans import loads, quality
+import pytest
+
+from starloom.config import LoadConfig
+from starloom.plans import custom_facts, loads, quality
+from starloom.plans.quality import ColumnChange
+from starloom.plans.warehouse import References, Warehouse
+from starloom.sources import records as rec
+from starloom.sources import tables
 from tests import brute
 
 
@@ -98,7 +105,15 @@ def test_latest_user_record(spark, odd):
 def test_user_upsert(spark, odd):
     target = brute.table(odd, "known_users")
     out = quality.user_dimension_upsert(spark, odd).collect()
-    source = {(r.app_name, r.user_uuid): r for r in quality.upsert_source(spark, odd).collect()}
+    apps = brute.catalog(odd)
+    latest = {}
+    for e in brute.events(odd):
+        app = (apps.get(e["topic"]) or {}).get("app_name")
+        order = (e["_ts"] is not None, e["_ts"] or 0, e["sequence_id"] is not None, e["sequence_id"] or 0, e["kafka_offset"])
+        user = (app, e["user_property"]["user_id"])
+        if app is not None and (user not in latest or order > latest[user][0]):
+            latest[user] = (order, e["user_property"])
+    source = {user: profile for user, (_, profile) in latest.items()}
     keys = [r.user_key for r in out]
     src_rows = [r for r in out if r.source_row]
     assert {(r.app_name, r.user_uuid) for r in src_rows} == set(source)
@@ -117,7 +132,7 @@ def test_user_upsert(spark, odd):
     assert fresh == list(range(top + 1, top + 1 + len(fresh)))
     for r in src_rows:
         k = (r.app_name, r.user_uuid)
-        assert r.device_info == source[k].device_info
+        assert all(r[c] == source[k].get(c) for c in ("device_info", "platform", "country_code", "country_city", "language"))
         if k in by_key:
             assert (r.user_key, r.registration_date_id) == (by_key[k]["user_key"], by_key[k]["registration_date_id"])
         else:
@@ -157,7 +172,63 @@ def test_schema_evolution_keeps_values(spark, odd):
 
 
 def test_custom_fact(spark, odd):
-    rows = quality.custom_fact_load(spark, odd).collect()
+    rows = custom_facts.custom_fact_load(spark, odd).collect()
     want = [e for e in brute.events(odd) if e["event_name"] == "crash"]
     assert len(rows) == len(want)
     assert Counter(r.crash_reason for r in rows) == Counter(brute._ed(e, "reason") for e in want)
+
+
+def test_custom_fact_stores_keys_that_a_replay_keeps(spark, odd, tmp_path):
+    wh, refs, records = Warehouse(str(tmp_path)), References.from_folder(spark, odd), rec.read_table(spark, odd, "app_events")
+    first = Counter(tuple(r) for r in custom_facts.load_custom_fact(spark, wh, records, custom_facts.CRASH_FACT, 5, refs, LoadConfig()).collect())
+    again = custom_facts.load_custom_fact(spark, wh, records, custom_facts.CRASH_FACT, 5, refs, LoadConfig())
+    assert Counter(tuple(r) for r in again.collect()) == first
+    assert "crash_reason" not in again.columns and "level_number" not in again.columns
+    assert not again.where("user_id is not null").isEmpty()
+    reasons = {r.crash_reason_id: (r.topic, r.crash_reason) for r in spark.read.parquet(wh.path("dim_crash_reason")).collect()}
+    want = Counter((e["topic"], brute._ed(e, "reason")) for e in brute.events(odd) if e["event_name"] == "crash")
+    assert Counter((r.topic, reasons.get(r.crash_reason_id, (None, None))[1]) for r in again.collect()) == want
+    assert len(set(reasons.values())) == len(reasons)
+
+
+def test_user_table_keeps_its_versions(spark, tmp_path):
+    columns = "user_key long, app_name string, user_uuid string, device_info string, platform string, country_code string, country_city string, language string, registration_date_id int"
+    first = spark.createDataFrame([(1, "a", "u", "old", None, None, None, None, 20250101), (2, "a", None, "kept", None, None, None, None, None)], columns)
+
+    def source(*rows):
+        return spark.createDataFrame([(*r, None, None, None, None) for r in rows], "app_name string, user_uuid string, device_info string, platform string, country_code string, country_city string, language string")
+
+    path = str(tmp_path / "users")
+    quality.store_users(spark, path, source(("a", "u", "new"), ("a", "v", "x")), first)
+    last = quality.store_users(spark, path, source(("a", "v", "y")), first)
+    assert {(r.user_key, r.device_info, r.registration_date_id) for r in last.collect()} == {(1, "new", 20250101), (2, "kept", None), (3, "y", None)}
+    assert {(r.user_key, r.device_info) for r in tables.read_snapshot(spark, path, 0).collect()} == {(1, "new"), (2, "kept"), (3, "x")}
+
+
+def test_report_is_stored_before_a_load_stops(spark, tmp_path):
+    report = spark.createDataFrame([("t", "1", "not_null", "c"), ("t", "2", "not_null", "c")], quality.REPORT_SCHEMA)
+    path = str(tmp_path / "report")
+    assert quality.store_report(report, path) == 2
+    assert quality.store_report(report.limit(0), path, stop=True) == 0
+    with pytest.raises(quality.ConstraintViolations):
+        quality.store_report(report, path, stop=True)
+    assert tables.read_snapshot(spark, path).count() == 2 and tables.snapshot_version(spark, path) == 2
+
+
+def test_lossy_schema_changes_are_refused(spark):
+    rows = spark.createDataFrame([(1, "7"), (3_000_000_000, "007"), (None, None)], "n long, code string")
+    for change in (ColumnChange("retype", "n", "int"), ColumnChange("retype", "code", "int")):
+        with pytest.raises(quality.LossyChange):
+            quality.evolve(rows, [change])
+    small = quality.evolve(rows.where("n = 1 or n is null"), [ColumnChange("retype", "n", "int"), ColumnChange("rename", "n", "m")])
+    assert small.schema["m"].dataType.simpleString() == "int" and {r.m for r in small.collect()} == {1, None}
+
+
+def test_old_and_new_files_read_as_one_table(spark, tmp_path):
+    path, history = str(tmp_path / "t"), []
+    quality.append_rows(spark.createDataFrame([(1, "Hue")], "id int, city string"), path, history)
+    history = [[ColumnChange("rename", "city", "town"), ColumnChange("widen", "id", "bigint")]]
+    quality.append_rows(spark.createDataFrame([(2, "Vinh")], "id long, town string"), path, history)
+    history = [*history, [ColumnChange("add", "zone", "int", 7)]]
+    quality.append_rows(spark.createDataFrame([(3, None, 1)], "id long, town string, zone int"), path, history)
+    assert {tuple(r) for r in quality.read_evolved(spark, path, history).collect()} == {(1, "Hue", 7), (2, "Vinh", 7), (3, None, 1)}
