@@ -116,10 +116,11 @@ def load_custom_fact(spark: SparkSession, wh: Warehouse, records: DataFrame, fac
         for look in fact.lookups:
             rows = _with_declared_key(spark, wh, rows, look, batch_id)
         level = [("dim_level", {c: c for c in ("topic", "level_number", "mode")}, "level_id", "level_id")] if fact.with_level else []
-        tables.write_batch(resolve_keys(spark, wh, rows, fact.table, batch_id, refs, lookups=level), wh.path(fact.table), ["batch_id"])
+        keyed = resolve_keys(spark, wh, rows, fact.table, batch_id, refs, lookups=level)
+        tables.write_batch(keyed, wh.path(fact.table), ["batch_id"])
     finally:
         events.unpersist()
-    return spark.read.parquet(wh.path(fact.table))
+    return spark.read.parquet(wh.path(fact.table)) if tables.path_exists(spark, wh.path(fact.table)) else keyed.limit(0)
 
 
 # Client crash reports, which no standard fact takes, with the level they happened on.
@@ -134,5 +135,5 @@ def custom_fact_load(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(run_folder(spark, "custom-fact"))
     refs = References.from_folder(spark, root)
     stored = load_custom_fact(spark, wh, rec.read_table(spark, root, "app_events"), CRASH_FACT, 0, refs, LoadConfig.from_session(spark))
-    reasons = spark.read.parquet(wh.path("dim_crash_reason")).select("crash_reason_id", "crash_reason")
-    return stored.join(reasons, "crash_reason_id", "left")
+    reasons = layered.read(spark, wh.path("dim_crash_reason"), "loaded_batch", "crash_reason_id bigint, crash_reason string, loaded_batch bigint")
+    return stored.join(reasons.drop("loaded_batch"), "crash_reason_id", "left")

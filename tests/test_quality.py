@@ -1,6 +1,7 @@
 """Rejects, constraint checks, text repair, latest profiles, upserts, typed payloads,
 schema evolution and user-declared facts."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -179,16 +180,31 @@ def test_custom_fact(spark, odd):
 
 
 def test_custom_fact_stores_keys_that_a_replay_keeps(spark, odd, tmp_path):
-    wh, refs, records = Warehouse(str(tmp_path)), References.from_folder(spark, odd), rec.read_table(spark, odd, "app_events")
-    first = Counter(tuple(r) for r in custom_facts.load_custom_fact(spark, wh, records, custom_facts.CRASH_FACT, 5, refs, LoadConfig()).collect())
-    again = custom_facts.load_custom_fact(spark, wh, records, custom_facts.CRASH_FACT, 5, refs, LoadConfig())
+    refs = References.from_folder(spark, odd)
+    one, two = sorted(t for t in brute.catalog(odd) if not brute.is_staging(t))[:2]
+    # Crash reports made up for this test: (topic, reason, level).
+    crashes = [(one, "memory", "3"), (one, "memory", "4"), (one, "network", None), (two, "memory", "3"), (two, None, "3")]
+    rows = []
+    for i, (topic, reason, level) in enumerate(crashes):
+        data = {k: v for k, v in (("reason", reason), ("level", level)) if v is not None}
+        event = {"eventName": "crash", "sequenceId": i, "_ts": 1741224467407, "eventData": data, "userProperty": {"user_id": f"user {i}"}}
+        rows.append((topic, 0, i, bytearray(json.dumps(event).encode())))
+    records = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value binary")
+    wh = Warehouse(str(tmp_path))
+
+    def load(records, batch_id):
+        return custom_facts.load_custom_fact(spark, wh, records, custom_facts.CRASH_FACT, batch_id, refs, LoadConfig())
+
+    load(records.where("kafka_offset < 2"), 5)
+    first = Counter(tuple(r) for r in load(records.where("kafka_offset >= 2"), 6).collect())
+    again = load(records.where("kafka_offset < 2"), 5)
     assert Counter(tuple(r) for r in again.collect()) == first
-    assert "crash_reason" not in again.columns and "level_number" not in again.columns
-    assert not again.where("user_id is not null").isEmpty()
+    assert not {"crash_reason", "level_number"} & set(again.columns)
     reasons = {r.crash_reason_id: (r.topic, r.crash_reason) for r in spark.read.parquet(wh.path("dim_crash_reason")).collect()}
-    want = Counter((e["topic"], brute._ed(e, "reason")) for e in brute.events(odd) if e["event_name"] == "crash")
-    assert Counter((r.topic, reasons.get(r.crash_reason_id, (None, None))[1]) for r in again.collect()) == want
-    assert len(set(reasons.values())) == len(reasons)
+    levels = {r.level_id: (r.topic, str(r.level_number)) for r in spark.read.parquet(wh.path("dim_level")).collect()}
+    back = Counter((r.topic, reasons.get(r.crash_reason_id), levels.get(r.level_id)) for r in again.collect())
+    assert back == Counter((t, r and (t, r), level and (t, level)) for t, r, level in crashes)
+    assert sorted(reasons) == [1, 2, 3]
 
 
 def test_user_table_keeps_its_versions(spark, tmp_path):
