@@ -64,12 +64,14 @@ _ENDS = {
 }
 _SCOPES = frozenset("ul ol dl table tbody thead tfoot select article section div body html".split())
 
+#: A tag's attributes.  A quote opens a quoted value only right after the equals sign; elsewhere it is a plain character.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(_RAW) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(_RAW) + r")\b" + _ATTRIBUTES + r">.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>" + _ATTRIBUTES + r")>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?+")
 
 #: Where a text is: on the page, in its main element, or in an article.
 _PAGE, _IN_MAIN, _IN_ARTICLE = range(3)
@@ -81,7 +83,9 @@ Block = tuple[tuple[int, ...], int, str]
 
 def _style(name: str, attributes: str, place: int, parent: str) -> tuple[str, int]:
     """(how an element presents itself, whether that alone sets it aside: _KEPT, _LOOSE or _FIRM)."""
-    found = {a.lower(): (b or c or d).lower() for a, b, c, d in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
+    found: dict[str, str] = {}
+    for attribute, *values in _ATTRIBUTE.findall(attributes):
+        found.setdefault(attribute.lower(), "".join(values).lower())  # of an attribute given twice, the first counts
     words = [w for key in ("class", "id") for w in re.findall(r"[^\W\d_]+", found.get(key, ""))]
     names = {*found.get("class", "").split(), *found.get("id", "").split()}
     firm = (name in _ASIDE and name != "form") or (name not in _MAIN and not _FOREIGN_NAMES.isdisjoint(names))

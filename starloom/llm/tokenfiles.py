@@ -21,6 +21,7 @@ Files are written and read by Spark, so they may lie in any store it reaches.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 from zlib import crc32
@@ -117,8 +118,11 @@ def open_shard(content: bytes) -> tuple[np.void, np.ndarray, np.ndarray, np.ndar
 
 
 @cache
-def _memo(tokenizer: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    return Tokenizer.from_str(tokenizer), {}
+def _memo(tokenizer: str) -> tuple[Tokenizer, dict[bytes, bytes], re.Pattern[bytes]]:
+    """(tokenizer, ids of words, pattern of its added tokens in lower case) of this worker."""
+    encoder = Tokenizer.from_str(tokenizer)
+    added = [re.escape(t.content.encode().lower()) for t in encoder.get_added_tokens_decoder().values()]
+    return encoder, {}, re.compile(b"|".join(added) or b"(?!)")
 
 
 def _encoded(encoder: Tokenizer, words: list[str], kind: str) -> list[bytes]:
@@ -147,11 +151,14 @@ def packed_ids(texts: list[str | None], tokenizer: str, kind: str) -> Iterator[b
 
     The tokenizer must lower-case, drop white space, treat words apart and split
     letters from punctuation.  A text's ids are then its words' ids in order, and
-    each word is encoded once and remembered.
+    each word is encoded once and remembered.  Added tokens such as an end mark are
+    found in the text as written, so a text that may hold one is encoded whole.
     """
-    encoder, memo = _memo(tokenizer)
+    encoder, memo, added = _memo(tokenizer)
     for at in range(0, len(texts), 500):
-        split = [(text or "").encode().lower().split() for text in texts[at : at + 500]]
+        lower = [(text or "").encode().lower() for text in texts[at : at + 500]]
+        whole = {i for i, text in enumerate(lower) if added.search(text)}
+        split = [[] if i in whole else text.split() for i, text in enumerate(lower)]
         words = set().union(*split)
         if len(memo) > MEMO_WORDS:
             memo.clear()
@@ -159,8 +166,11 @@ def packed_ids(texts: list[str | None], tokenizer: str, kind: str) -> Iterator[b
         parts = [w for w in {*new.values(), *(w[len(c) :] for w, c in new.items() if len(c) < len(w))} if w not in memo]
         memo.update(zip(parts, _encoded(encoder, [w.decode() for w in parts], kind), strict=True))
         memo.update({w: memo[c] + memo[w[len(c) :]] for w, c in new.items() if len(c) < len(w)})
-        for own in split:
-            yield b"".join([memo[w] for w in own])
+        for i, own in enumerate(split):
+            if i in whole:
+                yield np.array(encoder.encode(texts[at + i], add_special_tokens=False).ids, kind).tobytes()
+            else:
+                yield b"".join([memo[w] for w in own])
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:

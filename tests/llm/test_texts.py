@@ -175,6 +175,15 @@ def test_token_files_round_trip(spark, odd_docs, tmp_path):
     assert any(p.suffix == ".txt" for p in Path(path).iterdir())
 
 
+def test_added_tokens_count_only_as_written():
+    """Texts made up for this test: only the exact end mark is a token of its own."""
+    content = queries.vocabulary("word_bpe_49k.json").decode()
+    encoder = Tokenizer.from_str(content)
+    texts = ["<|ENDOFTEXT|>!", "A <|endoftext|> b", "x<|EndOfText|>", "plain", None]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in tokenfiles.packed_ids(texts, content, "<u4")]
+    assert found == [encoder.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(3).integers(-(2**62), 2**62, 5000))
     sizes, bits = tokenfiles.build_hash(keys)

@@ -118,3 +118,18 @@ def test_repeated_boxes_in_articles_are_removed(spark):
 def test_layout_names_lose_no_main_text(html):
     """Made-up pages whose headline or article is in an element with a telling name."""
     assert [text for _, _, text in mainhtml.text_blocks(html)] == ["Title", "Text"]
+
+
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("<article><p title=it's>One.</p><p>Two isn't gone.</p></article>", ["One.", "Two isn't gone."]),
+        ("<p title='a>b' class=x>One</p>", ["One"]),
+        ("<p data-id=menu title='class=menu'>One</p>", ["One"]),
+        ("<p class=menu class=text>One</p><p>Two</p>", ["Two"]),
+        ('<p title="never closed>One</p><p>Two</p>', ["One", "Two"]),
+    ],
+)
+def test_attributes_are_read_as_browsers_do(html, texts):
+    """Made-up pages with quotes, tags and layout names inside attribute values."""
+    assert [text for _, _, text in mainhtml.text_blocks(html)] == texts
