@@ -256,7 +256,7 @@ def language_codes(language_list: DataFrame) -> DataFrame:
     return language_list.where(F.col("language_code").isNotNull()).select(F.col("language_code").alias("code")).distinct()
 
 
-def _match_code(df: DataFrame, value: Column, codes: DataFrame, out: str) -> DataFrame:
+def match_code(df: DataFrame, value: Column, codes: DataFrame, out: str) -> DataFrame:
     """Add `out`: the value when it equals a listed code exactly, else NULL."""
     side = bounded_broadcast(codes.select(F.col("code").alias(out)))
     return df.join(side, value == side[out], "left")
@@ -277,6 +277,12 @@ def spine(spec: FactSpec, cfg: LoadConfig, batch_id: int | Column) -> list[Colum
     return cols
 
 
+def purchased() -> Column:
+    """Whether an event is a completed purchase: any purchase event, for video apps only a successful one."""
+    completed = (F.col("profile") != "video") | F.col("profile").isNull() | purchase_status(_ed("status"))
+    return (F.col("event_name") == "iap_purchase") & completed
+
+
 def build_fact(
     events: DataFrame,
     table: str | FactSpec,
@@ -303,18 +309,14 @@ def build_fact(
         if spec.profiles is not None:
             df = df.where(F.col("profile").isin(*spec.profiles))
     if spec.kind in ("purchase", "cancel"):
-        status = purchase_status(_ed("status"))
-        if spec.kind == "purchase":
-            df = df.where((F.col("profile") != "video") | F.col("profile").isNull() | status)
-        else:
-            df = df.where(status == F.lit(False))
+        df = df.where(purchased() if spec.kind == "purchase" else purchase_status(_ed("status")) == F.lit(False))
         if inputs.currency_codes is None:
             raise ValueError(f"{spec.table} needs the currency list")
-        df = _match_code(df, _ed("currencyCode"), inputs.currency_codes, "_currency_code")
+        df = match_code(df, _ed("currencyCode"), inputs.currency_codes, "_currency_code")
     if spec.kind == "language":
         if inputs.language_codes is None:
             raise ValueError(f"{spec.table} needs the language list")
-        df = _match_code(df, _ed("language"), inputs.language_codes, "_language_code")
+        df = match_code(df, _ed("language"), inputs.language_codes, "_language_code")
     if spec.kind == "items":
         df = explode_pairs(
             df.withColumn("_names", _ed("resource_name")).withColumn("_amounts", _ed("resource_amount")),
