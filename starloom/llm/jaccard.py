@@ -44,18 +44,20 @@ COUNTER_BLOCK = 1 << 14
 MARKS = 1 << 22
 #: Least number of hash ranges of the suffix filter, and the number to which they are folded inside the buckets.
 FOLDED_BITS = 512
+#: Hash ranges of the second filter inside the buckets, for sets of more than FOLDED_BITS members.
+WIDE_BITS = 2048
 
 
 def _set_key(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _parities(shingles: np.ndarray) -> np.ndarray:
+def _parities(shingles: np.ndarray, ranges: int | None = None) -> np.ndarray:
     """Whether each hash range holds an odd number of shingles, as 64-bit integers.
 
-    The number of ranges is a power of two, and at least twice that of the shingles.
+    Unless given, the number of ranges is a power of two, and at least twice that of the shingles.
     """
-    ranges = max(FOLDED_BITS, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else FOLDED_BITS
+    ranges = ranges or max(FOLDED_BITS, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else FOLDED_BITS
     odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % ranges, minlength=ranges) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -109,23 +111,30 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _classes(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, parities) of every document; documents with equal sets share the key."""
+    """(doc_id, n_shingles, set_key, parities, wide) of every document; documents with equal sets share the key.
+
+    `wide` holds the parities over WIDE_BITS ranges, or null for short texts.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), _set_key(s) if len(s) else None, _parities(s)) for _, s in shingle_sets(batch.column(1), width)]
+            found = [
+                (len(s), _set_key(s) if len(s) else None, _parities(s), _parities(s, WIDE_BITS) if len(s) > FOLDED_BITS else None)
+                for _, s in shingle_sets(batch.column(1), width)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
-                    pa.array([n for n, _, _ in found], pa.int64()),
-                    pa.array([k for _, k, _ in found], pa.int64()),
-                    pa.array([p for _, _, p in found], pa.list_(pa.int64())),
+                    pa.array([n for n, _, _, _ in found], pa.int64()),
+                    pa.array([k for _, k, _, _ in found], pa.int64()),
+                    pa.array([p for _, _, p, _ in found], pa.list_(pa.int64())),
+                    pa.array([w for _, _, _, w in found], pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "parities"],
+                names=["doc_id", "n_shingles", "set_key", "parities", "wide"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(keys, f"doc_id {kind}, n_shingles long, set_key long, parities array<long>")
+    return docs.mapInArrow(keys, f"doc_id {kind}, n_shingles long, set_key long, parities array<long>, wide array<long>")
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, counts) -> DataFrame:
@@ -253,6 +262,12 @@ def _differing_folded(a: Column, b: Column) -> Column:
     return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(FOLDED_BITS // 64)), F.lit(0))
 
 
+def _differing_wide(a: Column, b: Column) -> Column:
+    """The same over WIDE_BITS ranges; 0 where one of the sets is short and has none."""
+    words = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.coalesce(F.aggregate(words, F.lit(0), lambda n, x: n + x), F.lit(0))
+
+
 def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a_key, b_key) of classes that pass the suffix filter, before any whole set is made."""
     sides = [classes.select(F.col("set_key").alias(f"{x}_key"), F.col("size").alias(f"{x}_size"), F.col("parities").alias(x)) for x in "ab"]
@@ -291,7 +306,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     )
     classes = staged(
         members.where("set_key is not null and doc_id is not null")
-        .groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("parities").alias("parities"))
+        .groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("parities").alias("parities"), F.first("wide").alias("wide"))
     )
     hub = F.col("hub.set_key")
     met = (
@@ -305,7 +320,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
 
     placed = staged(
         buckets.select("token", "set_key", "n", "pos")
-        .join(classes.select("set_key", "doc_id", _folded(F.col("parities")).alias("parities")), "set_key")
+        .join(classes.select("set_key", "doc_id", _folded(F.col("parities")).alias("parities"), "wide"), "set_key")
         .join(groups.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left")
         .withColumn("root", F.coalesce("root", "doc_id"))
         .drop("doc_id")
@@ -321,7 +336,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
             & (F.col("a.root") != F.col("b.root"))
             & _length_filter(F.col("a.n"), F.col("b.n"), percent)
             & ((100 + percent) * shared >= percent * n)
-            & _suffix_filter(_differing_folded(F.col("a.parities"), F.col("b.parities")), n, percent),
+            & _suffix_filter(_differing_folded(F.col("a.parities"), F.col("b.parities")), n, percent)
+            & _suffix_filter(_differing_wide(F.col("a.wide"), F.col("b.wide")), n, percent),
         )
         .select(F.col("a.set_key").alias("a_key"), F.col("b.set_key").alias("b_key"))
         .distinct()

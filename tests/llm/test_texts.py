@@ -64,6 +64,22 @@ def test_near_duplicates_on_odd_rows(odd_docs, no_docs):
     assert jaccard.near_duplicates(no_docs).count() == 0
 
 
+def test_long_texts_that_share_passages_are_told_apart_early(spark, monkeypatch):
+    """Five made-up texts of 2,000 words; each two share a passage of 500."""
+    passages = {pair: " ".join(f"w{pair[0]}{pair[1]}x{i}" for i in range(500)) for pair in combinations(range(5), 2)}
+    rows = [(k, " ".join(text for pair, text in passages.items() if k in pair)) for k in range(5)]
+    compared, plausible = [], jaccard._plausible
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return plausible(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_plausible", counted)
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k for k in range(5)}
+    assert compared[-1] == 0
+
+
 def test_near_duplicates_of_edited_copies(spark):
     """Made-up copies of one text with more and more changed words: some link to the original, some only to each other."""
     random = np.random.default_rng(1)
