@@ -24,11 +24,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,32 +120,51 @@ def open_shard(content: bytes) -> tuple[np.void, np.ndarray, np.ndarray, np.ndar
 
 
 @cache
-def _memo(tokenizer: str) -> tuple[Tokenizer, dict[bytes, bytes], re.Pattern[bytes]]:
+def _memo(tokenizer: str) -> tuple[Tokenizer, dict[str, bytes], re.Pattern[str]]:
     """(tokenizer, ids of words, pattern of its added tokens in lower case) of this worker."""
     encoder = Tokenizer.from_str(tokenizer)
-    added = [re.escape(t.content.encode().lower()) for t in encoder.get_added_tokens_decoder().values()]
-    return encoder, {}, re.compile(b"|".join(added) or b"(?!)")
+    added = [re.escape(t.content.lower()) for t in encoder.get_added_tokens_decoder().values()]
+    return encoder, {}, re.compile("|".join(added) or "(?!)")
 
 
-def _encoded(encoder: Tokenizer, words: list[str], kind: str) -> list[bytes]:
+@cache
+def _keeps_letters(encoder: Tokenizer) -> bool:
+    """Whether the tokenizer hands words of the letters a to z to its model as they are."""
+    words = [ascii_lowercase, *ascii_lowercase]
+    return all([token.id for token in encoder.model.tokenize(w)] == encoder.encode(w, add_special_tokens=False).ids for w in words)
+
+
+def _encoded(encoder: Tokenizer, words: list[str], kind: str) -> dict[str, bytes]:
+    """Packed ids of each word; those of the letters a to z need only the tokenizer's model."""
+    plain = [w for w in words if w.isascii() and w.isalpha()] if _keeps_letters(encoder) else []
+    model = encoder.model
+    found = {w: np.array([token.id for token in model.tokenize(w)], kind).tobytes() for w in plain}
+    others = [w for w in words if w not in found]
+    return found | dict(zip(others, _encoded_together(encoder, others, kind), strict=True))
+
+
+def _encoded_together(encoder: Tokenizer, words: list[str], kind: str) -> list[bytes]:
     """Packed ids of each word; many words are encoded at once, with a mark between them that is one token."""
     found = []
     mark = encoder.encode(_MARK, add_special_tokens=False).ids
+    size = np.dtype(kind).itemsize
     for at in range(0, len(words), 200):
         part = words[at : at + 200]
         ids = np.array(encoder.encode(f" {_MARK} ".join(part), add_special_tokens=False).ids, kind)
-        split = np.split(ids, np.flatnonzero(ids == mark[0])) if len(mark) == 1 else []
-        if len(split) == len(part):
-            found += [x[min(k, 1) :].tobytes() for k, x in enumerate(split)]
+        marks = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+        if len(marks) == len(part) - 1:
+            packed = ids.tobytes()
+            starts, ends = [0, *(size * (marks + 1)).tolist()], [*(size * marks).tolist(), len(packed)]
+            found += [packed[i:j] for i, j in zip(starts, ends, strict=True)]
         else:  # a word holds the mark itself
             found += [np.array(encoder.encode(w, add_special_tokens=False).ids, kind).tobytes() for w in part]
     return found
 
 
-def _without_marks(word: bytes) -> bytes:
+def _without_marks(word: str) -> str:
     """The word up to its last letter or number if only punctuation follows, which is a token of its own then."""
-    core = word.rstrip(b".,!?;:*%$#&|")
-    return core if core and core.decode()[-1].isalnum() else word
+    core = word.rstrip(".,!?;:*%$#&|")
+    return core if core and core[-1].isalnum() else word
 
 
 def packed_ids(texts: list[str | None], tokenizer: str, kind: str) -> Iterator[bytes]:
@@ -155,22 +176,30 @@ def packed_ids(texts: list[str | None], tokenizer: str, kind: str) -> Iterator[b
     found in the text as written, so a text that may hold one is encoded whole.
     """
     encoder, memo, added = _memo(tokenizer)
-    for at in range(0, len(texts), 500):
-        lower = [(text or "").encode().lower() for text in texts[at : at + 500]]
-        whole = {i for i, text in enumerate(lower) if added.search(text)}
-        split = [[] if i in whole else text.split() for i, text in enumerate(lower)]
-        words = set().union(*split)
+    for at in range(0, len(texts), 1000):
+        lower = pc.ascii_lower(pa.array([text or "" for text in texts[at : at + 1000]], pa.string()))
+        whole = {i for i, text in enumerate(lower.to_pylist()) if added.search(text)}
+        if whole:
+            lower = pa.array(["" if i in whole else text for i, text in enumerate(lower.to_pylist())], pa.string())
+        split = pc.ascii_split_whitespace(lower)
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(memo) > MEMO_WORDS:
             memo.clear()
         new = {w: _without_marks(w) for w in words if w not in memo}
         parts = [w for w in {*new.values(), *(w[len(c) :] for w, c in new.items() if len(c) < len(w))} if w not in memo]
-        memo.update(zip(parts, _encoded(encoder, [w.decode() for w in parts], kind), strict=True))
+        memo.update(_encoded(encoder, parts, kind))
         memo.update({w: memo[c] + memo[w[len(c) :]] for w, c in new.items() if len(c) < len(w)})
-        for i, own in enumerate(split):
+        ids = pa.array([memo[w] for w in words], pa.large_binary()).take(places.indices)
+        # the ids of all words lie one after another, so those of a text are one piece
+        starts = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1, 8 * ids.offset)
+        ends = starts[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        packed = memoryview(ids.buffers()[2] or b"")
+        for i in range(len(lower)):
             if i in whole:
                 yield np.array(encoder.encode(texts[at + i], add_special_tokens=False).ids, kind).tobytes()
             else:
-                yield b"".join([memo[w] for w in own])
+                yield bytes(packed[ends[i] : ends[i + 1]])
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:

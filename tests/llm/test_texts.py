@@ -9,7 +9,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 import corpus_pipeline
 from starloom.llm import bytebpe, hmm, jaccard, langid, mixing, queries, sharding, tokenfiles
@@ -246,3 +246,17 @@ def test_queries_run_on_the_odd_tables(spark, odd):
     documents = spark.read.parquet(os.path.join(odd, "documents.parquet")).count()
     for query in (queries.near_duplicate_groups, queries.source_mix, queries.document_shards):
         assert query(spark, odd).count() == documents
+
+
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    vocabulary = {c: i for i, c in enumerate(["\x01", *"abcdefghijklmnopqrstuvwxyz", "é", "ab", "▁"])}
+    sent = []
+    encoded_together = tokenfiles._encoded_together
+    monkeypatch.setattr(tokenfiles, "_encoded_together", lambda e, words, kind: sent.extend(words) or encoded_together(e, words, kind))
+    for splitter, expected in ((pre_tokenizers.WhitespaceSplit(), {"é"}), (pre_tokenizers.Metaspace(), {"é", "ab", "cab"})):
+        encoder = Tokenizer(models.BPE(vocabulary, [("a", "b")]))
+        encoder.normalizer, encoder.pre_tokenizer = normalizers.Lowercase(), splitter
+        sent.clear()
+        found = tokenfiles._encoded(encoder, ["ab", "cab", "é"], "<u2")
+        assert set(sent) == expected
+        assert all(np.frombuffer(ids, "<u2").tolist() == encoder.encode(w).ids for w, ids in found.items())
