@@ -46,26 +46,27 @@ def count_collisions(
     hashed = x @ axes[:-1] + rest[:, None] * axes[-1]
     order = np.argsort(hashed, axis=0, kind="stable").T.copy()
     arrays = np.take_along_axis(hashed.T, order, axis=1)
+    # An item's place in a sorted array tells whether a window of that array holds it.
+    places = np.empty(order.shape, np.min_scalar_type(n))
+    np.put_along_axis(places, order, np.arange(n, dtype=places.dtype)[None], axis=1)
     query_ids, q = queries
     centres = q @ axes[:-1] * (length / np.linalg.norm(q, axis=1, keepdims=True))
-    hits = np.zeros((len(q), n), np.uint16)
     open_queries, width = np.arange(len(q)), WIDTH * length
-    left = right = np.stack([np.searchsorted(a, c) for a, c in zip(arrays, centres.T, strict=True)], axis=1)
     while len(open_queries):
         own = centres[open_queries].T
-        wider_left = np.stack([np.searchsorted(a, c - width) for a, c in zip(arrays, own, strict=True)], axis=1)
-        wider_right = np.stack([np.searchsorted(a, c + width, "right") for a, c in zip(arrays, own, strict=True)], axis=1)
+        left = np.stack([np.searchsorted(a, c - width) for a, c in zip(arrays, own, strict=True)], axis=1)
+        right = np.stack([np.searchsorted(a, c + width, "right") for a, c in zip(arrays, own, strict=True)], axis=1)
+        first, size = (w[:, :, None].astype(places.dtype) for w in (left, right - left))
         ended = np.zeros(len(open_queries), bool)
         for at, row in enumerate(open_queries):
-            new = [o[a:b] for o, a, b in zip(order, wider_left[at].tolist(), left[at].tolist(), strict=True)]
-            new += [o[a:b] for o, a, b in zip(order, right[at].tolist(), wider_right[at].tolist(), strict=True)]
-            hits[row] += np.bincount(np.concatenate(new), minlength=n).astype(np.uint16)
-            close = np.flatnonzero(hits[row] >= THRESHOLD * PROJECTIONS)
+            # Unsigned: a place before the window wraps round to one far behind it.
+            inside = places - first[at] < size[at]
+            close = np.flatnonzero(inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= THRESHOLD * PROJECTIONS)
             close = close[ids[close] != query_ids[row]]
             ended[at] = len(close) >= min(4 * k + VERIFIED * n, n - (ids == query_ids[row]).sum())
             if ended[at]:
                 yield int(query_ids[row]), *top(ids[close], (x[close] * q[row]).sum(axis=1), k)
-        open_queries, left, right = open_queries[~ended], wider_left[~ended], wider_right[~ended]
+        open_queries = open_queries[~ended]
         width *= GROWTH
 
 

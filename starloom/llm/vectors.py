@@ -104,5 +104,8 @@ def search_blocks(
 
 def top(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The `k` highest scores with their ids, ties to the smaller id."""
+    if len(ids) > k:  # sort only what can be among them
+        best = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[best], scores[best]
     order = np.lexsort((ids, -scores))[:k]
     return ids[order], scores[order]

@@ -51,6 +51,28 @@ def test_neighbours_recall_in_a_full_block():
     assert np.mean([len(found[q] & {i for i, _ in best[q]}) / 20 for q in best]) >= 0.9
 
 
+@pytest.mark.parametrize("n", [1, 7, 255, 256, 600])
+def test_verified_neighbours_collide_in_enough_windows(n):
+    """Made-up vectors, each twice and with ids that repeat, against windows opened without sorted arrays."""
+    x, ids, k = np.repeat(np.random.default_rng(n).standard_normal((-(-n // 2), 6)), 2, axis=0)[:n], np.arange(n) // 3, 5
+    length = np.sqrt((x * x).sum(axis=1)).max()
+    axes = neighbours.projections(7, 11)
+    hashed = x @ axes[:-1] + np.sqrt(np.maximum(length**2 - (x * x).sum(axis=1), 0))[:, None] * axes[-1]
+    centres = x @ axes[:-1] * (length / np.linalg.norm(x, axis=1, keepdims=True))
+    expected = []
+    for own, q, centre in zip(ids, x, centres, strict=True):
+        close, width = np.zeros(n, bool), neighbours.WIDTH * length
+        while close.sum() < min(4 * k + neighbours.VERIFIED * n, (ids != own).sum()) or width == neighbours.WIDTH * length:
+            inside = (hashed >= centre - width) & (hashed <= centre + width)
+            close = (inside.sum(axis=1) >= neighbours.THRESHOLD * neighbours.PROJECTIONS) & (ids != own)
+            width *= neighbours.GROWTH
+        scores = (x[close] * q).sum(axis=1)
+        order = np.lexsort((ids[close], -scores))[:k]
+        expected.append((int(own), ids[close][order].tolist(), scores[order].tolist()))
+    found = [(q, i.tolist(), s.tolist()) for q, i, s in neighbours.count_collisions((ids, x), (ids, x), k, length, 11)]
+    assert sorted(found) == sorted(expected)
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 2.0]), (1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [0.0, 0.0]), (5, [1.0, 1.0]), (6, [1.0, 1.0]), (7, [float("inf"), 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
